@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.remarks import share_remark
 from clicklens.functions.text import id_list
 from clicklens.operators.indexing import zip_by_position
+from clicklens.operators.keyed import aggregate_by_key
 from clicklens.operators.ranking import top_k, top_k_per_group
 from clicklens.plans.common import load_actions, load_cities
 from clicklens.session import job_folder
@@ -186,6 +187,19 @@ def category_city_share(actions: DataFrame, cities: DataFrame, top: int = 2) ->
         "category_id", F.col("clicks").cast("bigint"), "result")
 
 
+def daily_click_strings(actions: DataFrame) -> DataFrame:
+    """Per clicked category, its clicks per day as ``yyyy-MM-dd:n`` parts joined by ``,``.
+
+    One rule inside a day bucket (count the clicks and label them with the day) and
+    another across buckets (concatenate in day order): a keyed aggregate whose string
+    grows with the number of days, not with the number of clicks.
+    """
+    clicks = actions.where(F.col("click_category_id").isNotNull()).select(
+        F.col("click_category_id").alias("category_id"), "date")
+    inner = F.concat(F.col("date"), F.lit(":"), F.count(F.lit(1)).cast("string"))
+    return aggregate_by_key(clicks, ["category_id"], "date", inner, sep=",", out="daily_clicks")
+
+
 # Jobs over a dataset folder ------------------------------------------------------------
 
 def category_action_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,3 +249,7 @@ def area_category_click_grid_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def category_city_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_city_share(load_actions(spark, tables_dir), load_cities(spark, tables_dir))
+
+
+def daily_click_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_click_strings(load_actions(spark, tables_dir))

@@ -132,3 +132,10 @@ SELECT category_id, CAST(max(total) AS BIGINT) AS clicks,
                                    total='max(total)')} AS result
 FROM ranked GROUP BY category_id
 """
+
+DAILY_CLICK_STRINGS_SQL = f"""
+SELECT category_id, string_agg(date || ':' || n, ',' ORDER BY date) AS daily_clicks
+FROM (SELECT click_category_id AS category_id, date, count(*) AS n
+      FROM ({USER_ACTIONS_SQL}) a WHERE click_category_id IS NOT NULL GROUP BY 1, 2) d
+GROUP BY category_id
+"""

@@ -4,7 +4,12 @@
 raw ``line``; report SQL wraps it as ``WITH actions AS (...)``.
 """
 
-USER_ACTIONS_SQL = r"""
+def user_actions_over(source: str) -> str:
+    """Typed actions (plus ``line``) of the valid lines of ``source`` (line, received_at)."""
+    return _PARSE.replace("visit_log", source)
+
+
+_PARSE = r"""
 SELECT f[1] AS date,
        CAST(f[2] AS BIGINT) AS user_id,
        f[3] AS session_id,
@@ -39,6 +44,8 @@ WHERE len(f) >= 13
   AND regexp_full_match(f[13], '-?[0-9]+') AND try_cast(f[13] AS BIGINT) IS NOT NULL
 """
 
+USER_ACTIONS_SQL = user_actions_over("visit_log")
+
 #: Typed actions without the raw line, in the column order of the Spark table.
 USER_ACTIONS_TABLE_SQL = f"""
 SELECT date, user_id, session_id, page_id, action_time, search_keyword, click_category_id,
@@ -51,3 +58,8 @@ FROM ({USER_ACTIONS_SQL}) a
 def ids(column: str) -> str:
     """DuckDB expression: a validated comma-separated id list as a list of BIGINT."""
     return f"list_transform(string_split(rtrim({column}, ','), ','), lambda x: CAST(x AS BIGINT))"
+
+
+def action_table_over(source: str) -> str:
+    """Typed actions of ``source`` without the raw line, in the Spark table's column order."""
+    return USER_ACTIONS_TABLE_SQL.replace(USER_ACTIONS_SQL, user_actions_over(source))

@@ -87,4 +87,4 @@ def percent(ratio_col: str) -> Column:
 def is_integer_text(c: ColumnLike) -> Column:
     """True for an optionally negative run of digits that fits in a bigint."""
     text = _col(c)
-    return F.coalesce(text.rlike("^-?[0-9]+$") & text.try_cast("bigint").isNotNull(), F.lit(False))
+    return F.coalesce(text.rlike("^-?[0-9]+\\z") & text.try_cast("bigint").isNotNull(), F.lit(False))

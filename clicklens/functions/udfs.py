@@ -67,8 +67,13 @@ def register_mean_aggregate(spark: SparkSession, function: str = "mean_or_nan")
 
 
 def mean_by_group_sql(view: str, key: str, value: str, function: str) -> str:
-    """SQL text calling the registered mean aggregate per ``key`` over partial states."""
-    return (f"SELECT {key}, {function}(part_sum, part_count) AS avg_{value} "
+    """SQL text calling the registered mean aggregate per ``key`` over partial states.
+
+    Arrow turns a NaN returned by a pandas function into NULL, so the NaN of an empty
+    group is restored around the call.
+    """
+    return (f"SELECT {key}, coalesce({function}(part_sum, part_count), double('NaN')) "
+            f"AS avg_{value} "
             f"FROM (SELECT {key}, sum(CAST({value} AS DOUBLE)) AS part_sum, "
             f"count({value}) AS part_count FROM {view} GROUP BY {key}) partial "
             f"GROUP BY {key}")

@@ -28,8 +28,11 @@ from clicklens.plans.common import load_actions, load_cities
 from clicklens.session import job_folder
 
 KINDS = ("click", "order", "pay")
-RANK_ORDER: list[Column] = [F.desc("clicks"), F.desc("orders"), F.desc("pays"),
-                            F.asc("category_id")]
+
+
+def rank_order() -> list[Column]:
+    """Ranking order of the category reports: clicks, orders, pays descending, then id."""
+    return [F.desc("clicks"), F.desc("orders"), F.desc("pays"), F.asc("category_id")]
 
 
 def category_events(actions: DataFrame, keep: tuple[str, ...] = ("session_id", "action_time")
@@ -76,13 +79,13 @@ def category_action_counts(actions: DataFrame) -> DataFrame:
 
 def top_categories(actions: DataFrame, k: int = 10) -> DataFrame:
     """The flagship ranking: top ``k`` categories by clicks, orders, pays, then id."""
-    return top_k(category_action_counts(actions), RANK_ORDER, k)
+    return top_k(category_action_counts(actions), rank_order(), k)
 
 
 def top_categories_by_day(actions: DataFrame, k: int = 10) -> DataFrame:
     """``top_categories`` computed separately for every date."""
     counts = count_kinds(category_events(actions, keep=("date",)), ["date", "category_id"])
-    return top_k_per_group(counts, ["date"], RANK_ORDER, k).select(
+    return top_k_per_group(counts, ["date"], rank_order(), k).select(
         "date", "category_id", "clicks", "orders", "pays", F.col("rn").cast("int"))
 
 
@@ -93,7 +96,7 @@ def independent_category_counts(actions: DataFrame) -> DataFrame:
 def top_clicked_categories(actions: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` categories with at least one click, kinds counted independently."""
     counts = independent_category_counts(actions).where(F.col("clicks") > 0)
-    return top_k(counts, RANK_ORDER, k)
+    return top_k(counts, rank_order(), k)
 
 
 def write_category_report(actions: DataFrame, path: str, k: int = 10) -> tuple[str, dict]:
@@ -106,7 +109,7 @@ def write_category_report(actions: DataFrame, path: str, k: int = 10) -> tuple[s
     totals = Observation("category_totals")
     events = category_events(actions, keep=()).observe(
         totals, *[F.count_if(F.col("kind") == F.lit(k_)).alias(k_ + "s") for k_ in KINDS])
-    ranked = top_k(count_kinds(events, ["category_id"]), RANK_ORDER, k)
+    ranked = top_k(count_kinds(events, ["category_id"]), rank_order(), k)
     line = F.concat_ws(",", *[F.col(c).cast("string")
                               for c in ("category_id", "clicks", "orders", "pays")])
     (ranked.select("rn", line.alias("line"))

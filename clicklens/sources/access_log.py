@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.text import java_split, log_hour
 
-_LOG_TIME = "^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_LOG_TIME = "^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
 
 def log_fields(line: Column) -> Column:

@@ -43,9 +43,9 @@ ACTION_NAMES: list[str] = [name for name, _ in ACTION_FIELDS]
 #: Columns of a typed action table: the 13 fields plus the arrival time.
 ACTION_COLUMNS: list[str] = ACTION_NAMES + ["received_at"]
 
-_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_ID_LIST = "^(null|-?[0-9]+(,-?[0-9]+)*,*)$"
+_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
+_ID_LIST = "^(null|-?[0-9]+(,-?[0-9]+)*,*)\\z"
 
 # The whole-line form of the field checks: 13 fields with their shapes, then optional
 # extra fields, then at most one carriage return. One compiled regex, one pass per line.

@@ -88,3 +88,14 @@ def is_integer_text(c: ColumnLike) -> Column:
     """True for an optionally negative run of digits that fits in a bigint."""
     text = _col(c)
     return F.coalesce(text.rlike("^-?[0-9]+\\z") & text.try_cast("bigint").isNotNull(), F.lit(False))
+
+
+def flatten_mixed(c: ColumnLike, element_type: str = "bigint") -> Column:
+    """Elements of a JSON value that is an array, or the value itself when it is a scalar.
+
+    One level only: ``[1,2]`` gives 1 and 2, ``3`` gives 3. The input is JSON text; the
+    result is an array to ``explode``.
+    """
+    v = F.try_parse_json(_col(c))
+    as_array = F.try_variant_get(v, "$", f"array<{element_type}>")
+    return F.coalesce(as_array, F.array(F.try_variant_get(v, "$", element_type)))

@@ -46,8 +46,8 @@ def category_events(actions: DataFrame, keep: tuple[str, ...] = ("session_id", "
     ids = (F.when(click.isNotNull(), F.array(click))
            .when(orders.isNotNull(), id_list(orders))
            .when(pays.isNotNull(), id_list(pays)))
-    return (actions.where(kind.isNotNull())
-            .select(*keep, F.explode(ids).alias("category_id"), kind.alias("kind")))
+    # An action of no kind has a NULL id list, which explodes into no rows.
+    return actions.select(*keep, F.explode(ids).alias("category_id"), kind.alias("kind"))
 
 
 def independent_category_events(actions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

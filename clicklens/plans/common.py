@@ -10,7 +10,7 @@ from clicklens.sources.tables import read_table
 
 def load_actions(spark: SparkSession, tables_dir: str, keep_line: bool = False) -> DataFrame:
     """Typed actions of the valid ``visit_log`` lines, repeats kept."""
-    return user_actions(read_table(spark, tables_dir, "visit_log"), keep_line=keep_line)
+    return user_actions(read_table(spark, tables_dir, "visit_log", spread=True), keep_line=keep_line)
 
 
 def load_cities(spark: SparkSession, tables_dir: str) -> DataFrame:

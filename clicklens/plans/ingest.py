@@ -189,7 +189,7 @@ def incremental_action_load(raw: DataFrame, target: str, quarantine: str, ledger
 # Jobs over a dataset folder ------------------------------------------------------------
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "visit_log")
+    return read_table(spark, tables_dir, "visit_log", spread=True)
 
 
 def ingest_user_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

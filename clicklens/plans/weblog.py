@@ -13,7 +13,7 @@ from clicklens.sources.tables import read_table
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "access_log")
+    return read_table(spark, tables_dir, "access_log", spread=True)
 
 
 def hits_by_hour(raw_log: DataFrame) -> DataFrame:

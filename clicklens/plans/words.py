@@ -75,7 +75,7 @@ def zip_channel_lines_by_minute(feed: DataFrame, left: str = MAIN_CHANNEL,
 # Jobs over a dataset folder ------------------------------------------------------------
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "word_feed")
+    return read_table(spark, tables_dir, "word_feed", spread=True)
 
 
 def _main(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,16 +133,18 @@ def _typed_fields(fields: Column) -> list[tuple[str, Column]]:
 def user_actions(raw: DataFrame, keep_line: bool = False, line_col: str = "line") -> DataFrame:
     """Typed actions of the valid lines, repeats kept (``ACTION_COLUMNS``).
 
-    The validity test runs as a filter on the raw line; the split happens once, in the
-    projection after it, for the surviving lines only.
+    One projection tests each line and splits it once; a one-row ``inline`` then emits
+    the typed fields of valid lines (an invalid line yields no row). There is no filter
+    for the optimizer to push below an exchange or to copy into every later predicate:
+    filters that queries put on typed columns stay above the generator.
     """
     extra = [line_col] if keep_line else []
     others = [c for c in raw.columns if c != line_col]
-    split = (raw.where(is_valid_action_line(F.col(line_col)))
-             .select(*raw.columns,
-                     split_fields(strip_one_cr(F.col(line_col)), "_").alias("__fields")))
-    typed = [c.alias(name) for name, c in _typed_fields(F.col("__fields"))]
-    return split.select(*typed, *others, *extra)
+    staged = raw.select(*raw.columns,
+                        is_valid_action_line(F.col(line_col)).alias("__valid"),
+                        split_fields(strip_one_cr(F.col(line_col)), "_").alias("__fields"))
+    typed = F.struct(*[c.alias(name) for name, c in _typed_fields(F.col("__fields"))])
+    return staged.select(F.inline(F.when(F.col("__valid"), F.array(typed))), *others, *extra)
 
 
 def rejected_user_actions(raw: DataFrame, line_col: str = "line") -> DataFrame:

@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of the dataset folder ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False
+               ) -> DataFrame:
+    """Table ``name`` of the dataset folder ``tables_dir``.
+
+    With ``spread``, a scan that yields fewer partitions than the session has cores (a
+    small file written as one row group) is dealt round-robin over that many partitions,
+    so CPU-heavy parsing after it uses every core. Large inputs already scan in many
+    partitions and are left alone: no shuffle is added there.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

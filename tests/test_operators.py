@@ -98,3 +98,33 @@ def test_layouts(spark):
     glom = collect_buckets(spark.createDataFrame([(0, 1, 2), (0, 0, 1), (1, 0, 3)],
                                                  "b int, o int, v int"), "b", "o", "v")
     assert {r["b"]: r["values"] for r in glom.collect()} == {0: [1, 2], 1: [3]}
+
+
+def test_set_operations(spark):
+    from clicklens.operators.setops import intersect, subtract, union_all
+    a = spark.createDataFrame([(x,) for x in [1, 1, 3, 3, None]], "v int")
+    b = spark.createDataFrame([(x,) for x in [3, None]], "v int")
+    assert sorted(r["v"] for r in subtract(a, b).collect()) == [1, 1]
+    c = spark.createDataFrame([(x,) for x in [1, 2, 3, 4]], "v int")
+    d = spark.createDataFrame([(x,) for x in [3, 4, 5, 6]], "v int")
+    assert sorted(r["v"] for r in union_all(c, d).collect()) == [1, 2, 3, 3, 4, 4, 5, 6]
+    assert sorted(r["v"] for r in intersect(c, d).collect()) == [3, 4]
+    assert sorted(r["v"] for r in subtract(c, d).collect()) == [1, 2]
+
+
+def test_joins_and_mixed_flatten(spark):
+    from clicklens.functions.text import flatten_mixed
+    from clicklens.operators.joins import left_join_fill, semi_join
+    keys = spark.createDataFrame([("a",), ("b",), ("f",), ("c",)], "k string")
+    clicks = spark.createDataFrame([("a", 1), ("b", 2)], "k string, clicks long")
+    orders = spark.createDataFrame([("c", 5)], "k string, orders long")
+    got = {r["k"]: (r["clicks"], r["orders"])
+           for r in left_join_fill(keys, [clicks, orders], ["k"]).collect()}
+    assert got == {"a": (1, 0), "b": (2, 0), "f": (0, 0), "c": (0, 5)}
+    nums = spark.range(1, 11).withColumnRenamed("id", "v")
+    look = spark.range(5, 11).withColumnRenamed("id", "v")
+    assert sorted(r["v"] for r in semi_join(nums, look, ["v"], small=True).collect()) == list(
+        range(5, 11))
+    mixed = spark.createDataFrame([("[1,2]",), ("3",), ("[4,5]",)], "j string")
+    flat = mixed.select(F.explode(flatten_mixed("j")).alias("x"))
+    assert sorted(r["x"] for r in flat.collect()) == [1, 2, 3, 4, 5]

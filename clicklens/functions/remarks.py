@@ -4,10 +4,10 @@ Example for a group with 10 clicks from cities A (5), B (3), C (1) and D (1)::
 
     A50.00% B30.00% 其他20.00%
 
-Built from two levels of built-in aggregation instead of a per-group Python aggregate:
-counts per (group, item) come in pre-aggregated, the top items per group are picked with a
-``row_number`` limit (``WindowGroupLimit``), and the remark is assembled from at most
-``top`` rows per group. No group's rows are ever gathered in one place.
+Built from built-in aggregation instead of a per-group Python aggregate: counts per
+(group, item) come in pre-aggregated, so a group holds one row per item however many
+events it counts; the group total and the top items come from two windows over the same
+key partitioning, and the remark is assembled from at most ``top`` rows per group.
 """
 
 from __future__ import annotations
@@ -32,11 +32,13 @@ def share_remark(counts: DataFrame, keys: Sequence[str], item: str, n: str = "n"
     ``n / total`` as a percentage rounded half to even to two decimals.
     """
     keys = list(keys)
-    totals = counts.groupBy(*keys).agg(F.sum(n).alias(total_col))
-    rank = Window.partitionBy(*keys).orderBy(F.desc(n), F.asc(item))
-    best = (counts.withColumn("__r", F.row_number().over(rank))
+    group = Window.partitionBy(*keys)
+    rank = group.orderBy(F.desc(n), F.asc(item))
+    # Both windows share the key partitioning: one exchange, and a group holds one row
+    # per item (city name), so it stays small however many clicks it counts.
+    best = (counts.select(*keys, item, n, F.sum(n).over(group).alias(total_col),
+                          F.row_number().over(rank).alias("__r"))
             .where(F.col("__r") <= top)
-            .join(totals, keys)
             .withColumn("__ratio", F.col(n) / F.col(total_col))
             .withColumn("__part", F.concat(F.col(item), percent("__ratio"))))
     parts = best.groupBy(*keys).agg(

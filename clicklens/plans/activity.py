@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.text import id_list
+from clicklens.operators.ranking import top_k_per_group
 from clicklens.plans.common import load_actions
+from clicklens.sources.tables import read_table
 
 
 def products_touched(actions: DataFrame) -> DataFrame:
@@ -68,6 +70,40 @@ def hourly_action_kinds(actions: DataFrame) -> DataFrame:
                  F.count_if(F.col("pay_category_ids").isNotNull()).alias("pays")))
 
 
+def top_products_by_shop_type(actions: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """Per shop type (NULL is a type of its own), the ``k`` most clicked known products.
+
+    Ties are broken by product id. Clicks are counted per product before the catalogue
+    join, so the join sees one row per product.
+    """
+    clicks = (actions.where(F.col("click_product_id").isNotNull())
+              .groupBy(F.col("click_product_id").alias("product_id"))
+              .agg(F.count(F.lit(1)).alias("clicks")))
+    typed = clicks.join(products.select("product_id", "product_name", "shop_type"), "product_id")
+    return top_k_per_group(typed, ["shop_type"], [F.desc("clicks"), F.asc("product_id")], k
+                           ).select("shop_type", "product_id", "product_name", "clicks",
+                                    F.col("rn").cast("int"))
+
+
+def busiest_user_share(actions: DataFrame) -> DataFrame:
+    """Per date, the user with most actions (ties by user id) and their share of the day.
+
+    A crawler shows up as a user holding a large share day after day.
+    """
+    per_user = actions.groupBy("date", "user_id").agg(F.count(F.lit(1)).alias("actions"))
+    ranked = top_k_per_group(per_user, ["date"], [F.desc("actions"), F.asc("user_id")], 1)
+    totals = actions.groupBy("date").agg(F.count(F.lit(1)).alias("total"))
+    return (ranked.join(totals, "date")
+            .select("date", "user_id", "actions", "total",
+                    (F.col("actions") / F.col("total")).alias("share")))
+
+
+def session_length_distribution(actions: DataFrame) -> DataFrame:
+    """Number of sessions per number of actions in the session."""
+    lengths = actions.groupBy("session_id").agg(F.count(F.lit(1)).alias("n_actions"))
+    return lengths.groupBy("n_actions").agg(F.count(F.lit(1)).alias("sessions"))
+
+
 # Jobs over a dataset folder ------------------------------------------------------------
 
 def products_touched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +128,16 @@ def keyword_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_action_kinds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_action_kinds(load_actions(spark, tables_dir))
+
+
+def top_products_by_shop_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_products_by_shop_type(load_actions(spark, tables_dir),
+                                     read_table(spark, tables_dir, "product_info"))
+
+
+def busiest_user_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return busiest_user_share(load_actions(spark, tables_dir))
+
+
+def session_length_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return session_length_distribution(load_actions(spark, tables_dir))

@@ -46,3 +46,31 @@ SELECT CAST(hour(action_time) AS INTEGER) AS hour,
        count(order_category_ids) AS orders, count(pay_category_ids) AS pays
 FROM ({USER_ACTIONS_SQL}) a GROUP BY 1
 """
+
+TOP_PRODUCTS_BY_SHOP_TYPE_SQL = f"""
+SELECT shop_type, product_id, product_name, clicks, CAST(rn AS INTEGER) AS rn
+FROM (SELECT p.shop_type, c.product_id, p.product_name, c.clicks,
+             row_number() OVER (PARTITION BY p.shop_type ORDER BY c.clicks DESC,
+                                c.product_id) AS rn
+      FROM (SELECT click_product_id AS product_id, count(*) AS clicks
+            FROM ({USER_ACTIONS_SQL}) a WHERE click_product_id IS NOT NULL GROUP BY 1) c
+      JOIN product_info p ON p.product_id = c.product_id) r
+WHERE rn <= 10
+"""
+
+BUSIEST_USER_SHARE_SQL = f"""
+WITH a AS (SELECT * FROM ({USER_ACTIONS_SQL}) x),
+     per_user AS (SELECT date, user_id, count(*) AS actions FROM a GROUP BY 1, 2),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY actions DESC,
+                                             user_id) AS rn FROM per_user),
+     totals AS (SELECT date, count(*) AS total FROM a GROUP BY 1)
+SELECT r.date, r.user_id, r.actions, t.total, r.actions / t.total AS share
+FROM ranked r JOIN totals t USING (date) WHERE r.rn = 1
+"""
+
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""
+SELECT n_actions, count(*) AS sessions
+FROM (SELECT session_id, count(*) AS n_actions FROM ({USER_ACTIONS_SQL}) a
+      GROUP BY session_id) s
+GROUP BY n_actions
+"""

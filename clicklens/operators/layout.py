@@ -44,3 +44,16 @@ def collect_buckets(df: DataFrame, bucket: str, order: str, value: str) -> DataF
     items = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"),
                                                  F.col(value).alias("v"))))
     return df.groupBy(bucket).agg(F.transform(items, lambda x: x["v"]).alias("values"))
+
+
+def layout_for_partitioned_write(df: DataFrame, folder_col: str, order_col: str,
+                                 n: int | None = None) -> DataFrame:
+    """Rows arranged for ``write.partitionBy(folder_col)``.
+
+    Range partitioning on (folder value, a finer key) gives each task a contiguous run of
+    folder values, so it writes few folders, while a large folder value is still split
+    over several tasks. ``repartition(folder_col)`` would put a whole folder in one task;
+    no repartition at all would make every task write a file into every folder.
+    """
+    n = n or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartitionByRange(n, folder_col, order_col)

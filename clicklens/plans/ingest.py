@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from clicklens.functions.text import strip_one_cr
 from clicklens.operators.indexing import with_index
-from clicklens.operators.layout import layout_by_hash, layout_by_range, resize
+from clicklens.operators.layout import (layout_by_hash, layout_by_range,
+                                        layout_for_partitioned_write, resize)
 from clicklens.plans.common import load_actions
 from clicklens.session import job_folder
 from clicklens.sources.actions import (ACTION_COLUMNS, format_action_line,
@@ -113,9 +114,14 @@ def resize_action_files(actions: DataFrame, path: str, n: int) -> str:
     return path
 
 
-def write_actions_by_date(actions: DataFrame, path: str) -> str:
-    """Actions stored in one folder per date (``date=yyyy-MM-dd``)."""
-    actions.repartition("date").write.mode("overwrite").partitionBy("date").parquet(path)
+def write_actions_by_date(actions: DataFrame, path: str, partitions: int | None = None) -> str:
+    """Actions stored in one folder per date (``date=yyyy-MM-dd``).
+
+    Rows are range-partitioned on (date, action_time): each task writes few date folders,
+    and a busy day is split over several tasks instead of landing in one.
+    """
+    (layout_for_partitioned_write(actions, "date", "action_time", partitions)
+     .write.mode("overwrite").partitionBy("date").parquet(path))
     return path
 
 
@@ -174,10 +180,12 @@ def incremental_action_load(raw: DataFrame, target: str, quarantine: str, ledger
         end = F.to_timestamp(F.date_add(F.lit(batch_days[-1]), 1))
         batch = (raw.where((F.col("received_at") >= start) & (F.col("received_at") < end))
                  .where(arrival.isin(batch_days)).withColumn("arrival_day", arrival))
-        (user_actions(batch)
+        (layout_for_partitioned_write(user_actions(batch), "arrival_day", "received_at")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("arrival_day").parquet(target))
-        (rejected_user_actions(batch).select("line", "received_at", "reject_reason", "arrival_day")
+        rejected = rejected_user_actions(batch).select("line", "received_at", "reject_reason",
+                                                       "arrival_day")
+        (layout_for_partitioned_write(rejected, "arrival_day", "received_at")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("arrival_day").parquet(quarantine))
         (spark.createDataFrame([(d,) for d in batch_days], "arrival_day string")
@@ -261,6 +269,6 @@ def incremental_action_load_job(spark: SparkSession, tables_dir: str) -> DataFra
     folder = job_folder(spark, "incremental_action_load")
     target, quarantine, ledger = f"{folder}/actions", f"{folder}/rejected", f"{folder}/ledger"
     raw = _raw(spark, tables_dir)
-    incremental_action_load(raw, target, quarantine, ledger, days_per_batch=4, stop_after=2)
-    incremental_action_load(raw, target, quarantine, ledger, days_per_batch=4)
+    incremental_action_load(raw, target, quarantine, ledger, days_per_batch=8, stop_after=1)
+    incremental_action_load(raw, target, quarantine, ledger, days_per_batch=8)
     return spark.read.parquet(target).select(*ACTION_COLUMNS)

@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.operators.layout import layout_for_partitioned_write
 from clicklens.session import ensure_checkpoint_dir
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
@@ -42,6 +43,12 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("row_key"), F.lit(buckets)).cast("int")
 
 
+def _spread_buckets(cells: DataFrame) -> DataFrame:
+    """Range-partition on (bucket, row_key): few bucket folders per task, and a large
+    bucket is written by several tasks."""
+    return layout_for_partitioned_write(cells, "bucket", "row_key")
+
+
 def latest_cells(puts: DataFrame) -> DataFrame:
     """The newest put of every cell (equal versions: the value sorting last)."""
     newest = F.max(F.struct("version", "value"))
@@ -51,8 +58,9 @@ def latest_cells(puts: DataFrame) -> DataFrame:
 
 def write_cell_store(spark: SparkSession, cells: DataFrame, path: str, buckets: int = 16) -> str:
     """Create (or replace) a cell store holding the newest put of every cell."""
-    (latest_cells(cells.select(*CELL_COLUMNS)).withColumn("bucket", _bucket(buckets))
-     .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path))
+    (_spread_buckets(latest_cells(cells.select(*CELL_COLUMNS)).withColumn("bucket",
+                                                                          _bucket(buckets)))
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
     return path
 
 
@@ -76,6 +84,6 @@ def upsert_cells(spark: SparkSession, path: str, puts: DataFrame, buckets: int =
     merged = (latest_cells(old.select(*CELL_COLUMNS).unionByName(batch.select(*CELL_COLUMNS)))
               .withColumn("bucket", _bucket(buckets))
               .checkpoint(eager=True))
-    (merged.repartition("bucket").write.mode("overwrite")
+    (_spread_buckets(merged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
     return merged.select("bucket").distinct().count()

@@ -48,9 +48,18 @@ def parse_access_log(raw: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def requests(raw: DataFrame, line_col: str = "line") -> DataFrame:
-    """Typed requests of the valid lines: ip, request_time, method, url."""
-    return (parse_access_log(raw, line_col).where(F.col("reject_reason").isNull())
-            .select("ip", "request_time", "method", "url"))
+    """Typed requests of the valid lines: ip, request_time, method, url.
+
+    The fields are cut once per line; valid lines come out of a one-row ``inline``, so no
+    filter is pushed back into repeated splits of the line.
+    """
+    fields = split_access_log(raw, line_col)
+    timed = fields.select("__fields", log_time(F.get(F.col("__fields"), 3)).alias("__time"))
+    row = F.struct(F.get(F.col("__fields"), 0).alias("ip"), F.col("__time").alias("request_time"),
+                   F.get(F.col("__fields"), 5).alias("method"),
+                   F.get(F.col("__fields"), 6).alias("url"))
+    valid = (F.size("__fields") >= 7) & F.col("__time").isNotNull()
+    return timed.select(F.inline(F.when(valid, F.array(row))))
 
 
 def rejected_requests(raw: DataFrame, line_col: str = "line") -> DataFrame:
@@ -62,13 +71,14 @@ def rejected_requests(raw: DataFrame, line_col: str = "line") -> DataFrame:
 def request_urls(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Field 6 of every line with at least 7 fields, exactly as written."""
     fields = split_access_log(raw, line_col)
-    return (fields.where(F.size("__fields") >= 7)
-            .select(F.get(F.col("__fields"), 6).alias("url")))
+    url = F.when(F.size("__fields") >= 7, F.array(F.get(F.col("__fields"), 6)))
+    return fields.select(F.explode(url).alias("url"))
 
 
 def request_hours(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """The two-character hour of field 3 for lines where field 3 is long enough."""
     fields = split_access_log(raw, line_col).select(
         F.get(F.col("__fields"), 3).alias("__t"), F.size("__fields").alias("__n"))
-    return (fields.where((F.col("__n") >= 4) & (F.length("__t") >= 13))
-            .select(log_hour(F.col("__t")).alias("hour")))
+    hour = F.when((F.col("__n") >= 4) & (F.length("__t") >= 13),
+                  F.array(log_hour(F.col("__t"))))
+    return fields.select(F.explode(hour).alias("hour"))

@@ -40,8 +40,12 @@ def _product_city_clicks(actions: DataFrame, products: DataFrame, cities: DataFr
     per_city = (actions.where(F.col("click_product_id").isNotNull())
                 .groupBy("city_id", F.col("click_product_id").alias("product_id"))
                 .agg(F.count(F.lit(1)).alias("n")))
+    # Partitioning by (area, product) serves this aggregation and every later step keyed
+    # by (area, product) without another exchange. The rows are already one per (city,
+    # product), so even the busiest product brings at most one row per city.
     return (per_city.join(products.select("product_id"), "product_id", "left_semi")
             .join(cities, "city_id")
+            .repartition("area", "product_id")
             .groupBy("area", "product_id", "city_name").agg(F.sum("n").alias("n")))
 
 

@@ -8,7 +8,7 @@ root (``clicklens.session.job_folder``) and return what they wrote, read back.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,7 +33,6 @@ class IngestResult:
     rejected_path: str
     valid: int = 0
     invalid: int = 0
-    extra: dict = field(default_factory=dict)
 
 
 def action_schema(spark: SparkSession) -> StructType:

@@ -22,7 +22,7 @@ from clicklens.operators.layout import (layout_by_hash, layout_by_range,
 from clicklens.plans.common import load_actions
 from clicklens.session import job_folder
 from clicklens.sources.actions import (ACTION_COLUMNS, format_action_line,
-                                       rejected_user_actions, user_actions)
+                                       read_action_table, rejected_user_actions, user_actions)
 from clicklens.sources.tables import read_table
 
 
@@ -35,21 +35,18 @@ class IngestResult:
     invalid: int = 0
 
 
-def action_schema(spark: SparkSession) -> StructType:
-    """The schema of a typed action table."""
-    empty = spark.createDataFrame([], "line string, received_at timestamp")
-    return user_actions(empty).schema
-
-
 def ingest_user_actions(raw: DataFrame, out_dir: str) -> IngestResult:
     """Write valid lines as a typed table and invalid ones, with a reason, as a quarantine.
 
-    Valid and invalid counts are observed during the two writes, not by extra scans.
+    The typed table is foldered by date (``read_action_table`` reads it back), so reports
+    run over it prune both columns and dates. Valid and invalid counts are observed
+    during the two writes, not by extra scans.
     """
     result = IngestResult(f"{out_dir}/actions", f"{out_dir}/rejected")
     good, bad = Observation("valid_actions"), Observation("invalid_actions")
-    (user_actions(raw).observe(good, F.count(F.lit(1)).alias("n"))
-     .write.mode("overwrite").parquet(result.actions_path))
+    typed = user_actions(raw).observe(good, F.count(F.lit(1)).alias("n"))
+    (layout_for_partitioned_write(typed, "date", "action_time")
+     .write.mode("overwrite").partitionBy("date").parquet(result.actions_path))
     (rejected_user_actions(raw).select("line", "received_at", "reject_reason")
      .observe(bad, F.count(F.lit(1)).alias("n"))
      .write.mode("overwrite").parquet(result.rejected_path))
@@ -126,8 +123,7 @@ def write_actions_by_date(actions: DataFrame, path: str, partitions: int | None
 
 def read_action_day(spark: SparkSession, path: str, day: str) -> DataFrame:
     """The actions of one date, read from that date's folder only (partition pruning)."""
-    stored = spark.read.schema(action_schema(spark)).parquet(path)
-    return stored.where(F.col("date") == F.lit(day)).select(*ACTION_COLUMNS)
+    return read_action_table(spark, path).where(F.col("date") == F.lit(day))
 
 
 def sample_actions(actions: DataFrame, seed: int, fraction: float = 0.5,
@@ -201,7 +197,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_user_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = ingest_user_actions(_raw(spark, tables_dir), job_folder(spark, "ingest_user_actions"))
-    return spark.read.parquet(result.actions_path)
+    return read_action_table(spark, result.actions_path)
 
 
 def dedupe_user_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ whatever follows, and never shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.text import is_integer_text, split_fields, strip_one_cr
@@ -42,6 +42,8 @@ ACTION_FIELDS: list[tuple[str, str]] = [
 ACTION_NAMES: list[str] = [name for name, _ in ACTION_FIELDS]
 #: Columns of a typed action table: the 13 fields plus the arrival time.
 ACTION_COLUMNS: list[str] = ACTION_NAMES + ["received_at"]
+#: Schema of a typed action table, as DDL.
+ACTION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ACTION_FIELDS) + ", received_at timestamp"
 
 _DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 _TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
@@ -182,3 +184,13 @@ def format_action_line() -> Column:
         text("pay_category_ids"), text("pay_product_ids"),
         F.col("city_id").cast("string"),
     )
+
+
+def read_action_table(spark: SparkSession, path: str) -> DataFrame:
+    """A typed action table written by the ingest jobs (possibly folder-partitioned by
+    date), with its declared schema and column order.
+
+    Reports run over this table read only the columns they use and, with a date filter,
+    only the folders of those dates.
+    """
+    return spark.read.schema(ACTION_SCHEMA).parquet(path).select(*ACTION_COLUMNS)

@@ -70,6 +70,15 @@ def page_jump_conversion(actions: DataFrame) -> DataFrame:
                     (F.col("jumps") / F.col("visits")).alias("rate")))
 
 
+def session_duration_distribution(actions: DataFrame) -> DataFrame:
+    """Number of sessions per whole minutes between a session's first and last action."""
+    spans = actions.groupBy("session_id").agg(F.min("action_time").alias("__first"),
+                                              F.max("action_time").alias("__last"))
+    minutes = F.floor(F.timestamp_diff("SECOND", F.col("__first"), F.col("__last")) / 60)
+    return (spans.groupBy(minutes.cast("bigint").alias("minutes"))
+            .agg(F.count(F.lit(1)).alias("sessions")))
+
+
 # Jobs over a dataset folder ------------------------------------------------------------
 
 def session_page_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +95,7 @@ def session_page_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_jump_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_jump_conversion(load_actions(spark, tables_dir))
+
+
+def session_duration_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return session_duration_distribution(load_actions(spark, tables_dir))

@@ -39,3 +39,11 @@ WITH a AS (SELECT * FROM ({USER_ACTIONS_SQL}) x),
 SELECT from_page, to_page, jumps, visits, jumps / visits AS rate
 FROM jumps JOIN visits USING (from_page)
 """
+
+SESSION_DURATION_DISTRIBUTION_SQL = f"""
+SELECT CAST(floor(date_diff('second', min_t, max_t) / 60) AS BIGINT) AS minutes,
+       count(*) AS sessions
+FROM (SELECT session_id, min(action_time) AS min_t, max(action_time) AS max_t
+      FROM ({USER_ACTIONS_SQL}) a GROUP BY session_id) s
+GROUP BY 1
+"""

@@ -8,8 +8,8 @@ An unpartitioned ``row_number()`` would move every row into one task. Instead:
    sampled, so two evaluations of the same plan may cut partitions differently; the
    checkpoint fixes one layout and also cuts the lineage;
 3. count rows per partition (one small row per partition), turn the counts into start
-   offsets with a running sum, and broadcast them - their size is bounded by the number
-   of partitions, not by the data;
+   offsets with a running sum, and broadcast them - one row per range, and a range is
+   about one input split, so even a 100 TB table gives well under a million rows;
 4. a row's position is its partition's offset plus its rank inside the partition, read
    from ``monotonically_increasing_id`` (partition index in the upper bits).
 """
@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.operators.layout import partitions_for
 from clicklens.session import ensure_checkpoint_dir
 
 
@@ -36,7 +37,9 @@ def with_index(df: DataFrame, order: Sequence[Column | str], index_col: str = "i
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many ranges as the input has partitions (at least the shuffle setting), so a
+    # range stays about one input split in size however large the table is.
+    n = partitions or partitions_for(df, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = _order_cols(order) + [F.col("__tie")]
     ordered = (df.withColumn("__tie", F.rand(seed))
                .repartitionByRange(n, *keys)

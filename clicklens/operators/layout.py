@@ -16,6 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def partitions_for(df: DataFrame, minimum: int | None = None) -> int:
+    """A partition count that grows with the data.
+
+    At least ``minimum`` (default: the session's parallelism) and at least the number of
+    partitions the input already has, which follows its size (file splits, shuffles).
+    """
+    floor = minimum or df.sparkSession.sparkContext.defaultParallelism
+    return max(floor, df.rdd.getNumPartitions())
+
+
 def layout_by_hash(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     return df.repartition(n, *keys)
 
@@ -55,5 +65,4 @@ def layout_for_partitioned_write(df: DataFrame, folder_col: str, order_col: str,
     over several tasks. ``repartition(folder_col)`` would put a whole folder in one task;
     no repartition at all would make every task write a file into every folder.
     """
-    n = n or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(n, folder_col, order_col)
+    return df.repartitionByRange(n or partitions_for(df), folder_col, order_col)

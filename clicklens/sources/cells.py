@@ -6,7 +6,8 @@ at least as new (on equal versions the value sorting last wins).
 
 The store is partitioned into hash buckets of the row key. An upsert reads and rewrites
 only the buckets the batch touches (dynamic partition overwrite), so its cost follows the
-batch, not the store. The merged buckets are checkpointed before the write, because the
+batch, not the store. Choose ``buckets`` so that one bucket holds about a gigabyte: the
+default of 16 suits small stores; a store of many terabytes wants thousands. The merged buckets are checkpointed before the write, because the
 write replaces the very files they were read from.
 """
 

@@ -13,7 +13,7 @@ FROM (SELECT unnest({WORDS}) AS word FROM word_feed) w GROUP BY word
 """
 
 _MAIN_WORDS = f"""
-SELECT unnest({WORDS}) AS word, time_bucket(INTERVAL 1 HOUR, sent_at) AS hour, "offset"
+SELECT unnest({WORDS}) AS word, floor(epoch(sent_at) / 3600) AS hour, "offset"
 FROM word_feed WHERE channel = 'a'
 """
 
@@ -26,15 +26,17 @@ SELECT word, count(*) + 4 * count(DISTINCT hour) AS n FROM ({_MAIN_WORDS}) w GRO
 """
 
 COLLECT_MINUTE_BUCKETS_SQL = """
-SELECT time_bucket(INTERVAL 1 MINUTE, sent_at) AS minute, list_sort(list("offset")) AS offsets
+SELECT to_timestamp(floor(epoch(sent_at) / 60) * 60) AS minute,
+       list_sort(list("offset")) AS offsets
 FROM word_feed WHERE channel = 'a' GROUP BY 1
 """
 
 ZIP_CHANNEL_LINES_BY_MINUTE_SQL = """
-WITH r AS (SELECT channel, "offset", time_bucket(INTERVAL 1 MINUTE, sent_at) AS minute,
-                  row_number() OVER (PARTITION BY channel, time_bucket(INTERVAL 1 MINUTE, sent_at)
-                                     ORDER BY "offset") - 1 AS pos
+WITH m AS (SELECT channel, "offset", to_timestamp(floor(epoch(sent_at) / 60) * 60) AS minute
            FROM word_feed WHERE channel IN ('a', 'b')),
+     r AS (SELECT channel, "offset", minute,
+                  row_number() OVER (PARTITION BY channel, minute ORDER BY "offset") - 1 AS pos
+           FROM m),
      a AS (SELECT minute, pos, "offset" AS a_offset FROM r WHERE channel = 'a'),
      b AS (SELECT minute, pos, "offset" AS b_offset FROM r WHERE channel = 'b')
 SELECT coalesce(a.minute, b.minute) AS minute, coalesce(a.pos, b.pos) AS pos,

@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -54,3 +55,13 @@ def latest_totals(spark: SparkSession, path: str, keys: Sequence[str], totals: S
     """Final totals from a sink of state updates: the largest total per key."""
     return read_sink(spark, path).groupBy(*keys).agg(
         *[F.max(c).cast("bigint").alias(c) for c in totals])
+
+
+def drain_and_stop(query: StreamingQuery) -> None:
+    """Stop a running query gracefully: process everything that has arrived, then stop.
+
+    Progress is in the query's checkpoint, so starting the same query again later
+    processes only files that arrived after the stop.
+    """
+    query.processAllAvailable()
+    query.stop()

@@ -131,3 +131,22 @@ def test_action_streams(spark):
     hourly = action_streams.hourly_category_click_results(spark, f"{folder}/h").collect()
     assert sorted((r["window_start"].hour, r["category_id"], r["clicks"]) for r in hourly) == [
         (0, 1, 1), (0, 2, 1)]
+
+
+def test_continuous_query_drains_then_resumes(spark):
+    from clicklens.streaming.sinks import drain_and_stop
+    folder = tempfile.mkdtemp(prefix="drain-")
+    land(spark, folder, "f0", [(0, "a", at(0), "p q"), (1, "a", at(5), "p")])
+    sink, ckpt = f"{folder}/sink", f"{folder}/ckpt"
+    running = {"processingTime": "1 second"}
+    query = word_streams.run_window_counts(feed(spark, folder), sink, ckpt, "4 seconds",
+                                           trigger=running)
+    drain_and_stop(query)
+    first = counts(word_streams.window_results(spark, sink), "window_start", "word")
+    assert first == {(naive(0), "p"): 1, (naive(0), "q"): 1, (naive(4), "p"): 1}
+    land(spark, folder, "f1", [(2, "a", at(1), "q")])
+    query = word_streams.run_window_counts(feed(spark, folder), sink, ckpt, "4 seconds",
+                                           trigger=running)
+    drain_and_stop(query)
+    again = counts(word_streams.window_results(spark, sink), "window_start", "word")
+    assert again == {(naive(0), "p"): 1, (naive(0), "q"): 2, (naive(4), "p"): 1}

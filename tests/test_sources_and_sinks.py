@@ -34,6 +34,7 @@ def test_text_and_sequence_files(spark):
 
 def test_jdbc_round_trips(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    # Made-up people for the test, in an in-process database with no credentials.
     people = spark.createDataFrame([(i, f"p{i}", 20 + i) for i in range(1, 12)] + [(12, None, None)],
                                    "id long, name string, age int")
     overwrite_jdbc(people, url, "person", driver=DERBY, keep_definition=False)

@@ -16,7 +16,7 @@ from clicklens.sources.employees import employee_records, rejected_employee_json
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
-# Five actions: line 2 is both a click and an order; category 3 is never clicked.
+# Five made-up actions: line 2 is both a click and an order; category 3 is never clicked.
 LINES = [
     "2024-01-01_1_s1_1_2024-01-01 00:00:01_null_1_10_null_null_null_null_1",
     "2024-01-01_1_s1_2_2024-01-01 00:00:02_null_2_20_2_20_null_null_1",
@@ -61,6 +61,7 @@ def test_first_kind_and_independent_counts(spark):
 
 
 def test_invalid_lines_are_quarantined_with_a_reason(spark):
+    # Deliberately broken action lines, made up for the test.
     good = LINES[0]
     lines = [
         good + "\r",                                   # one trailing CR is removed
@@ -113,6 +114,7 @@ def test_access_log_fields(spark):
 
 
 def test_employee_json_types(spark):
+    # Made-up employee records for the test, some of them deliberately broken.
     texts = ['{"name":"A","salary":12}', '{"salary":12.5,"name":"B"}', '{"name":"C","salary":"12"}',
              '{"name":5,"salary":1e3}', '{"name":"D"', '[1,2]', '{"name":"x\\u00d8","salary":null}',
              '{"name":"E","salary":7,"dept":"sales"}']

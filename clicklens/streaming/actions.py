@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicklens.plans.categories import category_events, count_kinds
 from clicklens.sources.actions import rejected_user_actions, user_actions
 from clicklens.streaming.sinks import latest_totals, write_batch
+from clicklens.streaming.sources import stream_files
 
 LOG_SCHEMA = "line string, received_at timestamp"
 AVAILABLE_NOW = {"availableNow": True}
@@ -28,10 +29,7 @@ AVAILABLE_NOW = {"availableNow": True}
 def log_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
                ) -> DataFrame:
     """The raw action log as a stream of rows from the Parquet files arriving in ``landing``."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    return stream_files(spark, landing, LOG_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
 
 def run_category_counts(log: DataFrame, sink: str, quarantine: str, checkpoint: str,

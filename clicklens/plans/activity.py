@@ -104,6 +104,25 @@ def session_length_distribution(actions: DataFrame) -> DataFrame:
     return lengths.groupBy("n_actions").agg(F.count(F.lit(1)).alias("sessions"))
 
 
+def late_arrival_report(actions: DataFrame, late_seconds: int = 3600) -> DataFrame:
+    """Per UTC arrival day: actions received, those received more than ``late_seconds``
+    after their action time, and the largest delay in whole hours.
+
+    Both times are read as UTC instants without going through the session time zone:
+    ``received_at`` by its epoch seconds, ``action_time`` (a UTC wall time) by its
+    distance from the epoch.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    received = F.unix_seconds("received_at")
+    delay = received - F.timestamp_diff("SECOND", epoch, F.col("action_time"))
+    day = F.date_from_unix_date(F.floor(received / 86400).cast("int"))
+    return (actions.select(day.alias("arrival_day"), delay.alias("__delay"))
+            .groupBy("arrival_day")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(F.col("__delay") > late_seconds).alias("late_lines"),
+                 F.floor(F.max("__delay") / 3600).cast("bigint").alias("max_delay_hours")))
+
+
 # Jobs over a dataset folder ------------------------------------------------------------
 
 def products_touched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,3 +160,7 @@ def busiest_user_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_length_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_length_distribution(load_actions(spark, tables_dir))
+
+
+def late_arrival_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_arrival_report(load_actions(spark, tables_dir))

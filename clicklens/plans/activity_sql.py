@@ -74,3 +74,12 @@ FROM (SELECT session_id, count(*) AS n_actions FROM ({USER_ACTIONS_SQL}) a
       GROUP BY session_id) s
 GROUP BY n_actions
 """
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(floor(epoch(received_at) / 86400) AS INTEGER) AS arrival_day,
+       count(*) AS lines,
+       count(*) FILTER (WHERE epoch(received_at) - epoch(action_time) > 3600) AS late_lines,
+       CAST(floor(max(epoch(received_at) - epoch(action_time)) / 3600) AS BIGINT)
+         AS max_delay_hours
+FROM ({USER_ACTIONS_SQL}) a GROUP BY 1
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from clicklens.functions.remarks import share_remark
@@ -128,3 +129,17 @@ def test_joins_and_mixed_flatten(spark):
     mixed = spark.createDataFrame([("[1,2]",), ("3",), ("[4,5]",)], "j string")
     flat = mixed.select(F.explode(flatten_mixed("j")).alias("x"))
     assert sorted(r["x"] for r in flat.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_registered_functions_from_sql(spark):
+    from clicklens.functions.udfs import register_greeting, register_scalar
+
+    def shout(s: pd.Series) -> pd.Series:
+        return s.str.upper() + "!"
+
+    register_scalar(spark, "shout", shout, "string")
+    register_greeting(spark, "hello_to")
+    spark.createDataFrame([("ann",), (None,)], "name string").createOrReplaceTempView("names")
+    got = spark.sql("SELECT shout(name) AS s, hello_to(name) AS g FROM names").collect()
+    assert sorted((r["s"] or "", r["g"]) for r in got) == [("", "hello:null"),
+                                                          ("ANN!", "hello:ann")]

@@ -44,8 +44,10 @@ def ingest_user_actions(raw: DataFrame, out_dir: str) -> IngestResult:
     """
     result = IngestResult(f"{out_dir}/actions", f"{out_dir}/rejected")
     good, bad = Observation("valid_actions"), Observation("invalid_actions")
-    typed = user_actions(raw).observe(good, F.count(F.lit(1)).alias("n"))
-    (layout_for_partitioned_write(typed, "date", "action_time")
+    # Observed after the range repartition: its bound-sampling job also reads the rows
+    # below it, and a metric there would count them twice.
+    typed = layout_for_partitioned_write(user_actions(raw), "date", "action_time")
+    (typed.observe(good, F.count(F.lit(1)).alias("n"))
      .write.mode("overwrite").partitionBy("date").parquet(result.actions_path))
     (rejected_user_actions(raw).select("line", "received_at", "reject_reason")
      .observe(bad, F.count(F.lit(1)).alias("n"))

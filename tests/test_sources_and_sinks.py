@@ -117,3 +117,18 @@ def test_age_parity_files(spark):
     for r in back.collect():
         per_file.setdefault(r["file"].rsplit("/", 1)[-1][:10], set()).add((r["id"], r["bucket"]))
     assert per_file == {"part-00000": {(2, 0), (3, 0)}, "part-00001": {(1, 1), (4, 1)}}
+
+
+def test_side_totals_are_counted_once(spark, data_root):
+    from clicklens.plans.categories import category_action_counts, write_category_report
+    from clicklens.plans.ingest import ingest_user_actions
+    from clicklens.sources.actions import rejected_user_actions
+    raw = read_table(spark, f"{data_root}/odd", "visit_log", spread=True)
+    result = ingest_user_actions(raw, tempfile.mkdtemp(prefix="ingest-"))
+    assert (result.valid, result.invalid) == (user_actions(raw).count(),
+                                              rejected_user_actions(raw).count())
+    _, totals = write_category_report(user_actions(raw), tempfile.mkdtemp(prefix="report-") + "/r")
+    sums = category_action_counts(user_actions(raw)).agg(
+        F.sum("clicks").alias("clicks"), F.sum("orders").alias("orders"),
+        F.sum("pays").alias("pays")).first().asDict()
+    assert totals == sums

@@ -12,8 +12,8 @@ fields (extra ones are ignored), fields 1, 3, 6, 7 and 12 are integers, field 0
 text ``null`` or comma-separated integers (trailing commas allowed). ``null`` becomes NULL
 in the keyword and the lists, ``-1`` becomes NULL in the click ids. Text is not trimmed.
 
-Parsing is one narrow projection of built-in expressions: it pipelines with the scan and
-whatever follows, and never shuffles.
+Parsing is narrow - a projection and a one-row generator of built-in expressions - so it
+runs in the same stage as the scan and whatever follows, and never shuffles.
 """
 
 from __future__ import annotations

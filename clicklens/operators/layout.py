@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.session import parallelism
+
 
 def partitions_for(df: DataFrame, minimum: int | None = None) -> int:
     """A partition count that grows with the data.
@@ -22,8 +24,11 @@ def partitions_for(df: DataFrame, minimum: int | None = None) -> int:
     At least ``minimum`` (default: the session's parallelism) and at least the number of
     partitions the input already has, which follows its size (file splits, shuffles).
     """
-    floor = minimum or df.sparkSession.sparkContext.defaultParallelism
-    return max(floor, df.rdd.getNumPartitions())
+    floor = minimum or parallelism(df.sparkSession)
+    try:
+        return max(floor, df.rdd.getNumPartitions())
+    except Exception:  # sessions without the RDD API (Spark Connect)
+        return floor
 
 
 def layout_by_hash(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:

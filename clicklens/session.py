@@ -32,6 +32,15 @@ def build_session(master: str = "local[*]", app_name: str = "clicklens",
     return builder.getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The session's default parallelism (its cores), or the shuffle setting when the
+    session has no SparkContext (Spark Connect)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -44,7 +53,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     executors and lost with the driver.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:  # Spark Connect: the server's setting is the only one
+        if configured:
+            return configured.rstrip("/")
+        raise ValueError("spark.checkpoint.dir must be set for this session") from None
     if configured:
         if not current:
             spark.sparkContext.setCheckpointDir(configured)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicklens.session import parallelism
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False
                ) -> DataFrame:
@@ -16,7 +18,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        cores = parallelism(spark)
+        try:
+            scan_partitions = df.rdd.getNumPartitions()
+        except Exception:  # sessions without the RDD API (Spark Connect) read as is
+            return df
+        if scan_partitions < cores:
             df = df.repartition(cores)
     return df

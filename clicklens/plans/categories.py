@@ -190,6 +190,17 @@ def category_city_share(actions: DataFrame, cities: DataFrame, top: int = 2) ->
         "category_id", F.col("clicks").cast("bigint"), "result")
 
 
+def category_funnel(actions: DataFrame) -> DataFrame:
+    """Per category, clicks, orders and pays counted independently, with the share of
+    clicks followed by orders (``order_rate``) and of orders followed by pays
+    (``pay_rate``); a rate is NULL when its base is 0."""
+    counts = independent_category_counts(actions)
+    return counts.select(
+        "category_id", "clicks", "orders", "pays",
+        F.when(F.col("clicks") > 0, F.col("orders") / F.col("clicks")).alias("order_rate"),
+        F.when(F.col("orders") > 0, F.col("pays") / F.col("orders")).alias("pay_rate"))
+
+
 def daily_click_strings(actions: DataFrame) -> DataFrame:
     """Per clicked category, its clicks per day as ``yyyy-MM-dd:n`` parts joined by ``,``.
 
@@ -256,3 +267,7 @@ def category_city_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_click_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_click_strings(load_actions(spark, tables_dir))
+
+
+def category_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_funnel(load_actions(spark, tables_dir))

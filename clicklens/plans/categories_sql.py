@@ -139,3 +139,10 @@ FROM (SELECT click_category_id AS category_id, date, count(*) AS n
       FROM ({USER_ACTIONS_SQL}) a WHERE click_category_id IS NOT NULL GROUP BY 1, 2) d
 GROUP BY category_id
 """
+
+CATEGORY_FUNNEL_SQL = f"""
+SELECT category_id, clicks, orders, pays,
+       CASE WHEN clicks > 0 THEN orders / clicks END AS order_rate,
+       CASE WHEN orders > 0 THEN pays / orders END AS pay_rate
+FROM (SELECT category_id, {_COUNTS} FROM ({_INDEPENDENT_EVENTS}) e GROUP BY category_id) c
+"""

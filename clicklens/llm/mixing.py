@@ -54,6 +54,29 @@ def _drawn(quota: Column, needed: Column, left: Column, *seed: Column) -> Column
     return needed - F.aggregate(F.sequence(F.lit(1).cast("long"), quota), start, step)["needed"]
 
 
+def _halves(nodes: DataFrame, seed: Column) -> DataFrame:
+    """Both halves of every node ``shard`` with quotas ``q``, numbered in order."""
+    total = F.aggregate("q", F.lit(0).cast("long"), lambda a, q: a + q["n"])
+    start = F.struct(F.floor(total / 2).cast("long").alias("needed"), total.alias("left"),
+                     F.expr("cast(array() as array<bigint>)").alias("out"))
+
+    def step(state: Column, q: Column) -> Column:
+        taken = _drawn(q["n"], state["needed"], state["left"], seed, F.col("shard"), q["part"])
+        return F.struct((state["needed"] - taken).alias("needed"), (state["left"] - q["n"]).alias("left"),
+                        F.array_append(state["out"], taken).alias("out"))
+
+    def quota(q: Column, n: Column) -> Column:
+        return F.struct(q["part"].alias("part"), n.alias("n"))
+
+    split = nodes.withColumn("taken", F.aggregate("q", start, step)["out"])
+    first = F.zip_with("q", "taken", lambda q, n: quota(q, n))
+    second = F.zip_with("q", "taken", lambda q, n: quota(q, q["n"] - n))
+    halves = F.array(*(F.struct((F.col("shard") * 2 + side).alias("shard"),
+                                F.filter(part, lambda q: q["n"] > 0).alias("q"))
+                       for side, part in enumerate((first, second))))
+    return split.select(F.inline(halves)).where(F.size("q") > 0)
+
+
 def split_quotas(quotas: DataFrame, depth: int, seed: int) -> DataFrame:
     """Deal the ``n`` blocks of every ``part`` to 2**depth shards of equal size.
 
@@ -64,24 +87,7 @@ def split_quotas(quotas: DataFrame, depth: int, seed: int) -> DataFrame:
     nodes = (quotas.where("n > 0").agg(F.sort_array(F.collect_list(F.struct("part", "n"))).alias("q"))
              .select(F.lit(0).cast("long").alias("shard"), "q"))
     for level in range(depth):
-        total = F.aggregate("q", F.lit(0).cast("long"), lambda a, q: a + q["n"])
-        first = F.struct(F.floor(total / 2).cast("long").alias("needed"), total.alias("left"),
-                         F.expr("cast(array() as array<bigint>)").alias("out"))
-
-        def step(state: Column, q: Column, level: int = level) -> Column:
-            taken = _drawn(q["n"], state["needed"], state["left"], F.lit(seed), F.lit(level),
-                           F.col("shard"), q["part"])
-            return F.struct((state["needed"] - taken).alias("needed"),
-                            (state["left"] - q["n"]).alias("left"),
-                            F.array_append(state["out"], taken).alias("out"))
-
-        split = nodes.withColumn("taken", F.aggregate("q", first, step)["out"])
-        half = [F.zip_with("q", "taken", lambda q, t, side=side: F.struct(
-            q["part"].alias("part"), (q["n"] - t if side else t).alias("n"))) for side in (0, 1)]
-        halves = F.array(*(F.struct((F.col("shard") * 2 + side).alias("shard"),
-                                    F.filter(half[side], lambda q: q["n"] > 0).alias("q"))
-                           for side in (0, 1)))
-        nodes = split.select(F.inline(halves)).where(F.size("q") > 0)
+        nodes = _halves(nodes, F.lit(seed + 1000 * level))
     return nodes.select("shard", F.inline("q"))
 
 

@@ -18,6 +18,7 @@ from clicklens.sources.tables import read_table
 
 _FIRST = np.uint64(0xD1B54A32D192ED03)
 CENTRES = 3
+SAMPLES = 16
 
 
 def banding(percent: int, size: int = 128, miss: float = 1e-5) -> tuple[int, int]:
@@ -117,9 +118,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
 
     Texts with equal sets are one node, whatever their number. Nodes that share a band of
     their signatures are candidates, and every link is confirmed on the full sets. A band's
-    nodes are first compared with one of them, which joins most of a large group; then only
-    nodes that are still in different components are compared with each other. So no link
-    between components is lost and a large group does not cost all its pairs.
+    nodes are first compared with one of them, then those outside its main component with a
+    few more, which joins nearly all of a large group. At the end, nodes that are still in
+    different components are compared with each other, so that no link between components
+    is lost; pairs inside a component are not looked at.
 
     A text of fewer words, but at least one, has one shingle of all its words. A null, empty
     or blank text has none and is linked with nothing. Repeated rows come back as often as
@@ -146,20 +148,35 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
         return found.where(fits).select(F.least(one, other).alias("a"),
                                         F.greatest(one, other).alias("b")).distinct()
 
+    def placed(joined: DataFrame, name: str) -> DataFrame:
+        """The nodes of bands that still hold several components, with the ``main`` one, which
+        has most of the band's nodes."""
+        own = members.join(joined, "id", "left").select(
+            "band", "id", "n", "centre", F.coalesce("component", "id").alias("component"))
+        main = (own.groupBy("band", "component").agg(F.count("*").alias("nodes")).groupBy("band")
+                .agg(F.max_by("component", F.struct("nodes", "component")).alias("main"),
+                     F.count("*").alias("components")).where("components > 1"))
+        return save(own.join(main, "band"), folder, name)
+
     links = save(_confirmed(pairs(members, "id", "centre", "n", "centre_n"), sets, percent),
                  folder, "links")
-    joined = components(links, f"{folder}/first")
-    own = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    main = joined.select(F.col("id").alias("centre"), F.col("component").alias("main"))
-    own = save(own.join(main, "centre", "left")
-               .withColumn("main", F.coalesce("main", "centre")), folder, "placed")
+    own = placed(components(links, f"{folder}/first"), "placed-first")
+    order = F.struct(F.xxhash64("id", "band"), "id", "n")
+    samples = (own.where("component = main").groupBy("band", F.pmod(F.xxhash64("id"), F.lit(SAMPLES)))
+               .agg(F.min(order).alias("sample"))
+               .select("band", F.col("sample.id").alias("other"), F.col("sample.n").alias("other_n")))
+    more = _confirmed(pairs(own.where("component <> main").join(samples, "band"), "id", "other", "n",
+                            "other_n"), sets, percent)
+    links = links.unionByName(save(more, folder, "more-links"))
+
+    own = placed(components(links, f"{folder}/second"), "placed-second")
     apart = own.where("component <> main").select(
         "band", F.col("id").alias("other"), F.col("n").alias("other_n"),
         F.col("component").alias("other_component"))
     across = own.join(apart, "band").where("component <> other_component AND other <> centre "
                                            "AND id <> centre")
-    more = _confirmed(pairs(across, "id", "other", "n", "other_n"), sets, percent)
-    joined = components(links.unionByName(save(more, folder, "more-links")), f"{folder}/last")
+    rest = _confirmed(pairs(across, "id", "other", "n", "other_n"), sets, percent)
+    joined = components(links.unionByName(save(rest, folder, "last-links")), f"{folder}/last")
 
     known = classes.select("digest", F.col("id").alias("class")).join(
         joined.withColumnRenamed("id", "class"), "class", "left")

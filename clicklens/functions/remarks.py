@@ -39,14 +39,13 @@ def share_remark(counts: DataFrame, keys: Sequence[str], item: str, n: str = "n"
     best = (counts.select(*keys, item, n, F.sum(n).over(group).alias(total_col),
                           F.row_number().over(rank).alias("__r"))
             .where(F.col("__r") <= top)
-            .withColumn("__ratio", F.col(n) / F.col(total_col))
-            .withColumn("__part", F.concat(F.col(item), percent("__ratio"))))
+            .withColumn("__part", F.concat(F.col(item), percent(n, total_col))))
     parts = best.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("__r", "__part"))).alias("__parts"),
         F.sum(n).alias("__top_n"),
         F.first(total_col).alias(total_col))
-    rest = (parts.withColumn("__ratio", (F.col(total_col) - F.col("__top_n")) / F.col(total_col))
-            .withColumn("__rest", F.concat(F.lit(other), percent("__ratio"))))
+    left = F.col(total_col) - F.col("__top_n")
+    rest = parts.withColumn("__rest", F.concat(F.lit(other), percent(left, total_col)))
     remark = F.array_join(
         F.array_append(F.transform("__parts", lambda p: p["__part"]), F.col("__rest")), sep)
     return rest.select(*keys, total_col, remark.alias(result_col))

@@ -33,7 +33,10 @@ def java_split(c: ColumnLike, sep: str = " ") -> Column:
     empty string gives one empty token and a string made only of separators gives none.
     """
     text = _col(c)
-    stripped = F.regexp_replace(text, "(?:" + _quote(sep) + ")+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(text, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(text, "(?:" + _quote(sep) + ")+\\z", "")
     return (F.when(text == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, _quote(sep), -1)))
@@ -70,8 +73,12 @@ def sentinel_to_null(c: ColumnLike, marker) -> Column:
 
 
 def id_list(c: ColumnLike) -> Column:
-    """A validated comma-separated id list (trailing commas allowed) as array<bigint>."""
-    return F.transform(java_split(c, ","), lambda x: x.cast("bigint"))
+    """A validated comma-separated id list (trailing commas allowed) as array<bigint>.
+
+    An id that doesn't fit in a bigint can't name a product or category and is left out.
+    """
+    return F.filter(F.transform(java_split(c, ","), lambda x: x.try_cast("bigint")),
+                    lambda x: x.isNotNull())
 
 
 def join_fields(sep: str, *cols: ColumnLike) -> Column:
@@ -79,9 +86,20 @@ def join_fields(sep: str, *cols: ColumnLike) -> Column:
     return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit("null")) for c in cols])
 
 
-def percent(ratio_col: str) -> Column:
-    """A ratio as a percentage with two decimals, rounded half to even (``3.12%``)."""
-    return F.expr(f"format_number(`{ratio_col}`, '0.00%')")
+def percent(part: ColumnLike, total: ColumnLike) -> Column:
+    """``part / total`` as a percentage with two decimals, rounded half to even (``3.12%``).
+
+    Both are whole numbers and so is all arithmetic: a double can't tell which side of a
+    tie a share such as 3/4000 lies on.
+    """
+    scaled = _col(part).cast("decimal(38,0)") * 10000
+    total = _col(total).cast("decimal(38,0)")
+    rest = (scaled % total).cast("decimal(38,0)") * 2
+    whole = F.floor((scaled - scaled % total) / total).cast("bigint")
+    up = (rest > total) | ((rest == total) & (whole % 2 == 1))
+    hundredths = whole + up.cast("bigint")
+    return F.concat(F.floor(hundredths / 100).cast("string"), F.lit("."),
+                    F.lpad((hundredths % 100).cast("string"), 2, "0"), F.lit("%"))
 
 
 def is_integer_text(c: ColumnLike) -> Column:

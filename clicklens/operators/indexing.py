@@ -17,11 +17,11 @@ An unpartitioned ``row_number()`` would move every row into one task. Instead:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.operators.layout import partitions_for
 from clicklens.session import ensure_checkpoint_dir
 
 
@@ -39,7 +39,7 @@ def with_index(df: DataFrame, order: Sequence[Column | str], index_col: str = "i
     ensure_checkpoint_dir(spark)
     # As many ranges as the input has partitions (at least the shuffle setting), so a
     # range stays about one input split in size however large the table is.
-    n = partitions or partitions_for(df, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _order_cols(order) + [F.col("__tie")]
     ordered = (df.withColumn("__tie", F.rand(seed))
                .repartitionByRange(n, *keys)
@@ -66,10 +66,13 @@ def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     is spread over many tasks instead of being sorted in one.
     """
     indexed = with_index(df, [*keys, *order], "__idx")
-    starts = indexed.groupBy(*keys).agg(F.min("__idx").alias("__start"))
-    return (indexed.join(starts, list(keys))
+    names = [f"__key{i}" for i in range(len(keys))]
+    starts = (indexed.groupBy(*(F.col(k).alias(name) for k, name in zip(keys, names)))
+              .agg(F.min("__idx").alias("__start")))
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(name)) for k, name in zip(keys, names)))
+    return (indexed.join(starts, same)
             .withColumn(pos_col, F.col("__idx") - F.col("__start"))
-            .drop("__idx", "__start"))
+            .drop("__idx", "__start", *names))
 
 
 def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[Column | str],

@@ -62,10 +62,13 @@ def group_by_expr(df: DataFrame, key: Column, value: str, key_name: str = "key",
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str,
             right_value: str) -> DataFrame:
-    """Every key of either side with the sorted value lists of both; a missing side is empty."""
+    """Every key of either side with the sorted value lists of both; a missing side is empty.
+    NULL values are kept and come first."""
     tagged = (left.select(key, F.lit(0).alias("__side"), F.col(left_value).alias("__v"))
               .unionByName(right.select(key, F.lit(1).alias("__side"),
                                         F.col(right_value).alias("__v"))))
-    return tagged.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.when(F.col("__side") == 0, F.col("__v")))).alias("left"),
-        F.sort_array(F.collect_list(F.when(F.col("__side") == 1, F.col("__v")))).alias("right"))
+    def side(number: int) -> Column:
+        value = F.when(F.col("__side") == number, F.struct("__v"))
+        return F.transform(F.sort_array(F.collect_list(value)), lambda x: x["__v"])
+
+    return tagged.groupBy(key).agg(side(0).alias("left"), side(1).alias("right"))

@@ -12,29 +12,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.session import parallelism
-
-
-def partitions_for(df: DataFrame, minimum: int | None = None) -> int:
-    """A partition count that grows with the data.
-
-    At least ``minimum`` (default: the session's parallelism) and at least the number of
-    partitions the input already has, which follows its size (file splits, shuffles).
-    """
-    floor = minimum or parallelism(df.sparkSession)
-    try:
-        return max(floor, df.rdd.getNumPartitions())
-    except Exception:  # sessions without the RDD API (Spark Connect)
-        return floor
-
 
 def layout_by_hash(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+def layout_by_key_number(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Equal keys in the same partition, and none of ``n`` partitions empty if there are as
+    many keys: the distinct keys are numbered and dealt out in turn. The numbering has one
+    row per key, NULL included."""
+    number = (F.row_number().over(Window.orderBy(F.asc_nulls_first("__key"))) - 1) % n
+    numbers = (df.select(F.col(key).alias("__key")).distinct()
+               .withColumn("__number", number.cast("int")))
+    placed = df.join(numbers, F.col(key).eqNullSafe(F.col("__key")))
+    return placed.repartitionById(n, F.col("__number")).drop("__key", "__number")
+
+
 def layout_by_range(df: DataFrame, keys: Sequence[Column | str], n: int) -> DataFrame:
     return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
@@ -68,6 +64,8 @@ def layout_for_partitioned_write(df: DataFrame, folder_col: str, order_col: str,
     Range partitioning on (folder value, a finer key) gives each task a contiguous run of
     folder values, so it writes few folders, while a large folder value is still split
     over several tasks. ``repartition(folder_col)`` would put a whole folder in one task;
-    no repartition at all would make every task write a file into every folder.
+    no repartition at all would make every task write a file into every folder. Without
+    ``n`` the session's number of shuffle partitions applies.
     """
-    return df.repartitionByRange(n or partitions_for(df), folder_col, order_col)
+    keys = (folder_col, order_col)
+    return df.repartitionByRange(n, *keys) if n else df.repartitionByRange(*keys)

@@ -90,9 +90,10 @@ def busiest_user_share(actions: DataFrame) -> DataFrame:
 
     A crawler shows up as a user holding a large share day after day.
     """
+    # Both uses of the counts share one exchange, so the log is read once.
     per_user = actions.groupBy("date", "user_id").agg(F.count(F.lit(1)).alias("actions"))
     ranked = top_k_per_group(per_user, ["date"], [F.desc("actions"), F.asc("user_id")], 1)
-    totals = actions.groupBy("date").agg(F.count(F.lit(1)).alias("total"))
+    totals = per_user.groupBy("date").agg(F.sum("actions").alias("total"))
     return (ranked.join(totals, "date")
             .select("date", "user_id", "actions", "total",
                     (F.col("actions") / F.col("total")).alias("share")))

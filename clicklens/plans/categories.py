@@ -25,7 +25,7 @@ from clicklens.operators.indexing import zip_by_position
 from clicklens.operators.keyed import aggregate_by_key
 from clicklens.operators.ranking import top_k, top_k_per_group
 from clicklens.plans.common import load_actions, load_cities
-from clicklens.session import job_folder
+from clicklens.session import ensure_checkpoint_dir, job_folder
 
 KINDS = ("click", "order", "pay")
 
@@ -149,8 +149,10 @@ def top_sessions_per_category(actions: DataFrame, categories: DataFrame, k: int
 
 def zip_click_and_order_rankings(actions: DataFrame) -> DataFrame:
     """Position-by-position pairs of the ranking by clicks and the ranking by orders."""
+    ensure_checkpoint_dir(actions.sparkSession)
+    # The small table of counts is stored: both rankings number it in several steps.
     counts = independent_category_counts(actions).where(
-        (F.col("clicks") > 0) & (F.col("orders") > 0))
+        (F.col("clicks") > 0) & (F.col("orders") > 0)).checkpoint()
     return zip_by_position(counts, counts,
                            [F.desc("clicks"), F.asc("category_id")],
                            [F.desc("orders"), F.asc("category_id")],
@@ -168,14 +170,14 @@ def area_category_click_grid(actions: DataFrame, cities: DataFrame) -> DataFrame
     per_city = (actions.where(F.col("click_category_id").isNotNull())
                 .groupBy("city_id", F.col("click_category_id").alias("category_id"))
                 .agg(F.count(F.lit(1)).alias("n")))
-    per_area = (per_city.join(cities.select("city_id", "area"), "city_id")
+    per_area = (per_city.join(cities.select("city_id", "area"), "city_id", "left")
                 .groupBy("area", "category_id").agg(F.sum("n").alias("clicks")))
     areas = cities.select(F.array_sort(F.collect_set("area"))).scalar()
-    grid = (per_city.select("category_id").distinct()
-            .select(F.explode(areas).alias("area"), "category_id"))
-    return (grid.join(per_area, ["area", "category_id"], "left")
-            .select("area", "category_id",
-                    F.coalesce(F.col("clicks"), F.lit(0)).cast("bigint").alias("clicks")))
+    known = F.filter(F.collect_list(F.struct("area", "clicks")), lambda x: x["area"].isNotNull())
+    return (per_area.groupBy("category_id").agg(F.map_from_entries(known).alias("by_area"))
+            .select("category_id", "by_area", F.explode(areas).alias("area"))
+            .select("area", "category_id", F.coalesce(F.element_at("by_area", F.col("area")),
+                                                      F.lit(0)).cast("bigint").alias("clicks")))
 
 
 def category_city_share(actions: DataFrame, cities: DataFrame, top: int = 2) -> DataFrame:

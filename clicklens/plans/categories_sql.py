@@ -113,8 +113,12 @@ FROM areas CROSS JOIN cats
 LEFT JOIN n ON n.area = areas.area AND n.category_id = cats.category_id
 """
 
-# Share text of a remark: half-to-even rounding of the double ratio, as the report uses.
-_SHARE = "printf('%.2f%%', {n} / {total} * 100)"
+# Share text of a remark: hundredths of a percent, ties to even, in whole numbers.
+_WHOLE = "({n} * 10000 // {total})"
+_REST = "({n} * 10000 % {total})"
+_HUNDREDTHS = (f"CAST({_WHOLE} + CASE WHEN 2 * {_REST} > {{total}} OR (2 * {_REST} = {{total}} "
+               f"AND {_WHOLE} % 2 = 1) THEN 1 ELSE 0 END AS BIGINT)")
+_SHARE = f"printf('%d.%02d%%', {_HUNDREDTHS} // 100, {_HUNDREDTHS} % 100)"
 
 CATEGORY_CITY_SHARE_SQL = f"""
 WITH per_name AS (

@@ -8,6 +8,7 @@ root (``clicklens.session.job_folder``) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -15,13 +16,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicklens.functions.text import strip_one_cr
 from clicklens.operators.indexing import with_index
-from clicklens.operators.layout import (layout_by_hash, layout_by_range,
+from clicklens.operators.layout import (layout_by_key_number, layout_by_range,
                                         layout_for_partitioned_write, resize)
 from clicklens.plans.common import load_actions
 from clicklens.session import job_folder
-from clicklens.sources.actions import (ACTION_COLUMNS, format_action_line,
+from clicklens.sources.actions import (ACTION_COLUMNS, ACTION_NAMES, format_action_line,
                                        read_action_table, rejected_user_actions, user_actions)
 from clicklens.sources.tables import read_table
 
@@ -57,14 +57,14 @@ def ingest_user_actions(raw: DataFrame, out_dir: str) -> IngestResult:
 
 
 def dedupe_user_actions(raw: DataFrame) -> DataFrame:
-    """One typed action per distinct line (one trailing CR ignored), first arrival kept.
+    """One typed action per distinct record, first arrival kept.
 
-    The grouping key is the line text; ``min`` is combined map-side, so a line delivered
-    many times ships one partial row per task.
+    Lines are judged as they arrived. Valid ones are grouped by their 13 fields, so a copy
+    with a carriage return or an extra field is no second action. ``min`` is combined
+    map-side: a line delivered many times ships one partial row per task.
     """
-    firsts = (raw.groupBy(strip_one_cr(F.col("line")).alias("line"))
-              .agg(F.min("received_at").alias("received_at")))
-    return user_actions(firsts)
+    return (user_actions(raw).groupBy(*ACTION_NAMES)
+            .agg(F.min("received_at").alias("received_at")))
 
 
 def observed_click_total(raw: DataFrame, path: str) -> dict[str, int]:
@@ -95,8 +95,9 @@ def export_action_lines(actions: DataFrame, path: str) -> str:
 
 
 def write_actions_by_city_hash(actions: DataFrame, path: str, n: int) -> str:
-    """``n`` files; every action of a city lands in the same file."""
-    layout_by_hash(actions, ["city_id"], n).write.mode("overwrite").parquet(path)
+    """Exactly ``n`` files; every action of a city lands in the same file. With fewer than
+    ``n`` cities there is one file per city."""
+    layout_by_key_number(actions, "city_id", n).write.mode("overwrite").parquet(path)
     return path
 
 
@@ -130,8 +131,23 @@ def read_action_day(spark: SparkSession, path: str, day: str) -> DataFrame:
 
 def sample_actions(actions: DataFrame, seed: int, fraction: float = 0.5,
                    with_replacement: bool = True) -> DataFrame:
-    """A seeded random sample; the same seed and input give the same rows."""
-    return actions.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
+    """A seeded random sample; the same seed and input give the same rows, in whatever files
+    and partitions the input comes.
+
+    A hash of the seed and the whole row stands for its random number. With replacement it
+    says how often the row is taken, by the Poisson distribution that independent draws
+    follow; a row that comes twice is taken twice as often.
+    """
+    chance = F.pmod(F.xxhash64(F.lit(seed), *actions.columns), F.lit(1 << 52)) / float(1 << 52)
+    if not with_replacement:
+        return actions.where(chance < fraction)
+    times, share, below = F.lit(0), math.exp(-fraction), 0.0
+    for number in range(1, 40):
+        below += share
+        times = times + (chance >= below).cast("int")
+        share *= fraction / number
+    taken = F.explode(F.when(times > 0, F.sequence(F.lit(1), times)))
+    return actions.select("*", taken.alias("__time")).drop("__time")
 
 
 def number_actions(actions_with_line: DataFrame) -> DataFrame:
@@ -156,16 +172,18 @@ def incremental_action_load(raw: DataFrame, target: str, quarantine: str, ledger
     Pending days (not yet in ``ledger``) are taken in ascending order, ``days_per_batch``
     whole days per Spark job. Each batch replaces only its own days' partitions (dynamic
     partition overwrite) in the target and in the quarantine, then records its days in
-    the ledger. A rerun or a restart skips recorded days and resumes with the next one,
-    so nothing is loaded twice or lost. ``stop_after`` ends the run after that many
+    the ledger if the log already has a later day. The latest day may still be filling: it
+    is loaded, but stays open and is loaded again by the next run. A rerun or a restart
+    skips recorded days and resumes with the next one, so nothing is loaded twice or lost. ``stop_after`` ends the run after that many
     batches (a planned stop). Returns the days loaded by this run.
     """
     spark = raw.sparkSession
     arrival = F.date_format("received_at", "yyyy-MM-dd")
     done = _loaded_days(spark, ledger)
     # One row per arrival day: bounded by the number of days, not by the data.
-    days = sorted(r["d"] for r in raw.select(arrival.alias("d")).distinct().collect()
-                  if r["d"] is not None and r["d"] not in done)
+    found = sorted(r["d"] for r in raw.select(arrival.alias("d")).distinct().collect()
+                   if r["d"] is not None)
+    days = [day for day in found if day not in done]
     batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
     loaded: list[str] = []
     for number, batch_days in enumerate(batches):
@@ -185,8 +203,9 @@ def incremental_action_load(raw: DataFrame, target: str, quarantine: str, ledger
         (layout_for_partitioned_write(rejected, "arrival_day", "received_at")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("arrival_day").parquet(quarantine))
-        (spark.createDataFrame([(d,) for d in batch_days], "arrival_day string")
-         .write.mode("append").parquet(ledger))
+        closed = [(day,) for day in batch_days if day < found[-1]]
+        if closed:
+            spark.createDataFrame(closed, "arrival_day string").write.mode("append").parquet(ledger)
         loaded.extend(batch_days)
     return loaded
 
@@ -194,7 +213,7 @@ def incremental_action_load(raw: DataFrame, target: str, quarantine: str, ledger
 # Jobs over a dataset folder ------------------------------------------------------------
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "visit_log", spread=True)
+    return read_table(spark, tables_dir, "visit_log")
 
 
 def ingest_user_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,6 +285,6 @@ def incremental_action_load_job(spark: SparkSession, tables_dir: str) -> DataFra
     folder = job_folder(spark, "incremental_action_load")
     target, quarantine, ledger = f"{folder}/actions", f"{folder}/rejected", f"{folder}/ledger"
     raw = _raw(spark, tables_dir)
-    incremental_action_load(raw, target, quarantine, ledger, days_per_batch=8, stop_after=1)
-    incremental_action_load(raw, target, quarantine, ledger, days_per_batch=8)
+    incremental_action_load(raw, target, quarantine, ledger, stop_after=3)
+    incremental_action_load(raw, target, quarantine, ledger)
     return spark.read.parquet(target).select(*ACTION_COLUMNS)

@@ -1,7 +1,6 @@
 """Reference SQL (DuckDB dialect) for the ingest and layout jobs, used by the tests."""
 
-from clicklens.sources.actions_sql import (USER_ACTIONS_SQL, USER_ACTIONS_TABLE_SQL,
-                                           action_table_over)
+from clicklens.sources.actions_sql import USER_ACTIONS_SQL, USER_ACTIONS_TABLE_SQL
 
 INGEST_USER_ACTIONS_SQL = USER_ACTIONS_TABLE_SQL
 SNAPSHOT_USER_ACTIONS_SQL = USER_ACTIONS_TABLE_SQL
@@ -14,10 +13,10 @@ READ_ONE_DAY_PARTITION_SQL = f"""
 SELECT * FROM ({USER_ACTIONS_TABLE_SQL}) a WHERE date = '2024-03-15'
 """
 
-DEDUPE_USER_ACTIONS_SQL = action_table_over("""(
-  SELECT CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line,
-         min(received_at) AS received_at
-  FROM visit_log GROUP BY 1)""")
+DEDUPE_USER_ACTIONS_SQL = f"""
+SELECT * EXCLUDE (received_at), min(received_at) AS received_at
+FROM ({USER_ACTIONS_TABLE_SQL}) a GROUP BY ALL
+"""
 
 EXPORT_ACTION_LINES_SQL = f"""
 SELECT array_to_string(string_split(CASE WHEN suffix(line, chr(13))

@@ -18,6 +18,8 @@ runs in the same stage as the scan and whatever follows, and never shuffles.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ _ID_LIST = "^(null|-?[0-9]+(,-?[0-9]+)*,*)\\z"
 
 # The whole-line form of the field checks: 13 fields with their shapes, then optional
 # extra fields, then at most one carriage return. One compiled regex, one pass per line.
-_INT = "-?[0-9]{1,18}"
+_INT = "-?[0-9]+"
 _LIST = f"(null|{_INT}(,{_INT})*,*)"
 _LINE = ("^[0-9]{4}-[0-9]{2}-[0-9]{2}_" + _INT + "_[^_]*_" + _INT + "_"
          "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}_[^_]*_" + _INT + "_" + _INT + "_"
@@ -74,13 +76,18 @@ def is_valid_action_line(line: Column) -> Column:
     """True when a raw line is a valid user action (see the module notes).
 
     The shape test is a single anchored regex; the calendar checks then read field 0
-    at its fixed position and field 4 after the fourth separator.
+    at its fixed position and field 4 after the fourth separator. Only a line with a run
+    of 19 digits is split, to see whether its ids fit in a bigint.
     """
+    fields = split_fields(strip_one_cr(line), "_")
+    fit = reduce(Column.__and__, (F.get(fields, i).try_cast("bigint").isNotNull()
+                                  for i in (1, 3, 6, 7, 12)))
     time_text = F.substring_index(F.substring_index(line, "_", 5), "_", -1)
     return F.coalesce(
         line.rlike(_LINE)
         & F.substring(line, 1, 10).try_cast("date").isNotNull()
-        & time_text.try_cast("timestamp_ntz").isNotNull(),
+        & time_text.try_cast("timestamp_ntz").isNotNull()
+        & F.when(line.rlike("[0-9]{19}"), fit).otherwise(F.lit(True)),
         F.lit(False))
 
 

@@ -33,18 +33,21 @@ def log_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | N
 
 
 def run_category_counts(log: DataFrame, sink: str, quarantine: str, checkpoint: str,
-                        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Running per-category totals (state in the checkpoint); invalid lines quarantined."""
+                        trigger: dict = AVAILABLE_NOW) -> tuple[StreamingQuery, StreamingQuery]:
+    """Running per-category totals (state in the checkpoint); invalid lines quarantined.
+
+    Both are queries of their own, with their own progress: the counts and the quarantine.
+    """
     totals = count_kinds(category_events(user_actions(log), keep=()), ["category_id"])
     rejected = rejected_user_actions(log)
     counting = (totals.writeStream.outputMode("update")
                 .foreachBatch(lambda b, i: write_batch(b, i, sink))
                 .option("checkpointLocation", f"{checkpoint}/counts")
                 .queryName("category_counts").trigger(**trigger).start())
-    (rejected.writeStream.format("parquet").option("path", quarantine)
+    setting_apart = (rejected.writeStream.format("parquet").option("path", quarantine)
      .option("checkpointLocation", f"{checkpoint}/quarantine")
      .queryName("category_counts_quarantine").trigger(**trigger).start())
-    return counting
+    return counting, setting_apart
 
 
 def category_count_results(spark: SparkSession, sink: str) -> DataFrame:
@@ -56,12 +59,13 @@ def run_hourly_category_clicks(log: DataFrame, sink: str, checkpoint: str,
                                trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Clicks per (clock hour of action_time, category), state in the checkpoint."""
     clicks = user_actions(log).where(F.col("click_category_id").isNotNull())
-    if watermark:
-        clicks = clicks.withWatermark("action_time", watermark)
+    if watermark:  # needs a time with a zone, here the session's
+        clicks = (clicks.withColumn("action_time", F.col("action_time").cast("timestamp"))
+                  .withWatermark("action_time", watermark))
     counts = (clicks.groupBy(F.window("action_time", "1 hour").alias("w"),
                              F.col("click_category_id").alias("category_id"))
               .agg(F.count(F.lit(1)).alias("clicks"))
-              .select(F.col("w.start").alias("window_start"), "category_id", "clicks"))
+              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "category_id", "clicks"))
     return (counts.writeStream.outputMode("update")
             .foreachBatch(lambda b, i: write_batch(b, i, sink))
             .option("checkpointLocation", checkpoint)

@@ -123,7 +123,7 @@ def test_side_totals_are_counted_once(spark, data_root):
     from clicklens.plans.categories import category_action_counts, write_category_report
     from clicklens.plans.ingest import ingest_user_actions
     from clicklens.sources.actions import rejected_user_actions
-    raw = read_table(spark, f"{data_root}/odd", "visit_log", spread=True)
+    raw = read_table(spark, f"{data_root}/odd", "visit_log")
     result = ingest_user_actions(raw, tempfile.mkdtemp(prefix="ingest-"))
     assert (result.valid, result.invalid) == (user_actions(raw).count(),
                                               rejected_user_actions(raw).count())

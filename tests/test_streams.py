@@ -58,7 +58,8 @@ def test_tumbling_sliding_running_and_late_lines(spark):
     got = counts(sliding, "window_start", "word")
     assert got[(naive(-3), "a")] == 2 and got[(naive(0), "b")] == 2 and got[(naive(3), "c")] == 1
     assert got[(naive(6), "a")] == 1 and got[(naive(-6), "c")] == 1
-    dense = counts(word_streams.dense_sliding_counts(sliding, 3), "window_start", "word")
+    dense = counts(word_streams.dense_sliding_counts(
+        sliding, spark.read.parquet(f"{folder}/landing/*"), 3), "window_start", "word")
     assert dense[(naive(6), "b")] == 0 and dense[(naive(6), "c")] == 0
     assert dense[(naive(6), "a")] == 1
     assert (naive(-6), "a") not in dense
@@ -119,8 +120,8 @@ def test_action_streams(spark):
         (spark.createDataFrame([(line, T0)], action_streams.LOG_SCHEMA)
          .write.parquet(f"{folder}/landing/f{i}"))
     log = action_streams.log_stream(spark, f"{folder}/landing/*", max_files_per_trigger=2)
-    action_streams.run_category_counts(log, f"{folder}/c", f"{folder}/q", f"{folder}/ck")
-    for query in spark.streams.active:
+    for query in action_streams.run_category_counts(log, f"{folder}/c", f"{folder}/q",
+                                                    f"{folder}/ck"):
         query.awaitTermination()
     got = {r["category_id"]: (r["clicks"], r["orders"], r["pays"])
            for r in action_streams.category_count_results(spark, f"{folder}/c").collect()}

@@ -41,8 +41,7 @@ def test_java_split_semantics(spark):
 
 def test_percent_rounds_half_to_even(spark):
     df = spark.createDataFrame([(1, 32), (2, 3), (1, 1), (0, 5)], "c long, n long")
-    got = [r[0] for r in df.select((F.col("c") / F.col("n")).alias("r")).select(
-        percent("r")).collect()]
+    got = [r[0] for r in df.select(percent("c", "n")).collect()]
     assert got == ["3.12%", "66.67%", "100.00%", "0.00%"]
 
 

@@ -108,6 +108,26 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("common") >= percent * F.col("all")).select("a", "b"))
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles, as ``band``, by which a set can meet all sets similar to it, and how many
+    of its shingles lie ``ahead`` in the order: this one and all that others may share.
+
+    With the shingles of all sets in one order, similar sets share one of their first ones:
+    of ``n``, as many as may be missing from the other set, and one more. The rarest come
+    first, so a set with many shingles of its own meets no other and drops out.
+    """
+    shingles = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("band"))
+    shared = shingles.groupBy("band").agg(F.count("*").alias("uses")).where("uses > 1")
+    first = F.expr(f"n - ceil(n * {percent} / 100) + 1 - (n - size(found))").cast("int")
+    return (shingles.join(shared, "band").groupBy("id", "n")
+            .agg(F.sort_array(F.collect_list(F.struct("uses", "band"))).alias("found"))
+            .withColumn("first", first).where("first > 0")
+            .select("id", F.col("n").cast("long").alias("n"), F.size("found").alias("known"),
+                    F.posexplode(F.slice("found", F.lit(1), F.col("first"))["band"])
+                    .alias("place", "band"))
+            .select("id", "n", "band", (F.col("known") - F.col("place")).alias("ahead")))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Groups of documents linked by the Jaccard similarity of their sets of word shingles.
@@ -120,8 +140,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     their signatures are candidates, and every link is confirmed on the full sets. A band's
     nodes are first compared with one of them, then those outside its main component with a
     few more, which joins nearly all of a large group. At the end, nodes that are still in
-    different components are compared with each other, so that no link between components
-    is lost; pairs inside a component are not looked at.
+    different components are compared if they share one of their rarest shingles, as all
+    similar sets do, so that no link between components is lost. Pairs inside a component
+    are not looked at.
 
     A text of fewer words, but at least one, has one shingle of all its words. A null, empty
     or blank text has none and is linked with nothing. Repeated rows come back as often as
@@ -148,11 +169,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
         return found.where(fits).select(F.least(one, other).alias("a"),
                                         F.greatest(one, other).alias("b")).distinct()
 
-    def placed(joined: DataFrame, name: str) -> DataFrame:
+    def placed(members: DataFrame, joined: DataFrame, name: str) -> DataFrame:
         """The nodes of bands that still hold several components, with the ``main`` one, which
         has most of the band's nodes."""
-        own = members.join(joined, "id", "left").select(
-            "band", "id", "n", "centre", F.coalesce("component", "id").alias("component"))
+        own = members.join(joined, "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
         main = (own.groupBy("band", "component").agg(F.count("*").alias("nodes")).groupBy("band")
                 .agg(F.max_by("component", F.struct("nodes", "component")).alias("main"),
                      F.count("*").alias("components")).where("components > 1"))
@@ -160,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
 
     links = save(_confirmed(pairs(members, "id", "centre", "n", "centre_n"), sets, percent),
                  folder, "links")
-    own = placed(components(links, f"{folder}/first"), "placed-first")
+    own = placed(members, components(links, f"{folder}/first"), "placed-first")
     order = F.struct(F.xxhash64("id", "band"), "id", "n")
     samples = (own.where("component = main").groupBy("band", F.pmod(F.xxhash64("id"), F.lit(SAMPLES)))
                .agg(F.min(order).alias("sample"))
@@ -169,12 +190,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
                             "other_n"), sets, percent)
     links = links.unionByName(save(more, folder, "more-links"))
 
-    own = placed(components(links, f"{folder}/second"), "placed-second")
+    joined = components(links, f"{folder}/second")
+    own = placed(members, joined, "placed-second")
+    left = save(_rarest(sets.join(own.select("id").distinct(), "id", "left_semi"), percent),
+                folder, "rarest")
+    own = placed(left, joined, "placed-third")
     apart = own.where("component <> main").select(
         "band", F.col("id").alias("other"), F.col("n").alias("other_n"),
-        F.col("component").alias("other_component"))
-    across = own.join(apart, "band").where("component <> other_component AND other <> centre "
-                                           "AND id <> centre")
+        F.col("component").alias("other_component"), F.col("ahead").alias("other_ahead"))
+    # The first shingle that similar sets share has all their common ones ahead.
+    across = own.join(apart, "band").where(
+        "component <> other_component AND (100 + {0}) * least(ahead, other_ahead) "
+        ">= {0} * (n + other_n)".format(percent))
     rest = _confirmed(pairs(across, "id", "other", "n", "other_n"), sets, percent)
     joined = components(links.unionByName(save(rest, folder, "last-links")), f"{folder}/last")
 

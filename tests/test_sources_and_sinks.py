@@ -87,7 +87,7 @@ def test_incremental_load_resumes_without_duplicates(spark, data_root):
     rest = incremental_action_load(raw, *paths, days_per_batch=3)
     assert not set(first) & set(rest)
     again = incremental_action_load(raw, *paths)
-    assert again == []
+    assert again == [max(first + rest)]  # the latest day may still be filling
     loaded = spark.read.parquet(paths[0]).drop("arrival_day")
     expected = user_actions(raw)
     assert loaded.count() == expected.count()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +24,23 @@ def sign_code(vector: str) -> Column:
                        lambda a, b: a.bitwiseOR(F.coalesce(b, F.lit(0).cast("long"))))
 
 
-def _segment(number: Column | int) -> Column:
-    return F.expr(f"shiftrightunsigned(code, {WIDTH} * {number}) & {(1 << WIDTH) - 1}")
+def _segment(code: Column, number: int) -> Column:
+    return F.shiftrightunsigned(code, WIDTH * number).bitwiseAND(F.lit((1 << WIDTH) - 1))
+
+
+def _masks(radius: int) -> Column:
+    """All segment values with ``radius`` bits set, as one array."""
+    return F.lit(np.array([m for m in range(1 << WIDTH) if m.bit_count() == radius], np.int64))
+
+
+def _first_met(difference: Column, segment: Column, radius: int) -> Column:
+    """Whether a pair of codes is met first by this segment at this radius, so that each pair
+    comes up once in the whole search."""
+    def later(number: int) -> Column:
+        bits = F.bit_count(_segment(difference, number))
+        return (bits > radius) | ((bits == radius) & (segment <= number))
+
+    return reduce(Column.__and__, map(later, range(SEGMENTS)))
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -46,34 +64,41 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     ids = save(codes.distinct().withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k)
                .groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")), folder, "codes")
     total = ids.agg(F.sum(F.size("ids"))).first()[0] or 0
-    segments = F.array(*(F.struct(F.lit(j).alias("segment"), _segment(j).alias("value"))
+    segments = F.array(*(F.struct(F.lit(j).alias("segment"), _segment(F.col("code"), j).alias("value"))
                          for j in range(SEGMENTS)))
-    index = save(ids.select("code", F.size("ids").alias("n"), F.inline(segments)), folder, "index")
-    active = save(queries.select(F.col("wanted").alias("code")).distinct(), folder, "wanted")
+    index = save(ids.select("code", F.size("ids").alias("n"), F.col("ids")[0].alias("least"),
+                            F.inline(segments)), folder, "index")
+    # ``reach``: the distance of the k-th code found so far; no code beyond it is of use.
+    active = save(queries.select(F.col("wanted").alias("code")).distinct()
+                  .withColumn("reach", F.lit(SEGMENTS * WIDTH)), folder, "wanted")
     found, done = None, []
-    nearest = Window.partitionBy("wanted").orderBy("distance", "code")
+    nearest = Window.partitionBy("wanted").orderBy("distance", "least")
     for radius in range(WIDTH + 1):
-        masks = F.expr(f"filter(sequence(0L, {(1 << WIDTH) - 1}L), m -> bit_count(m) = {radius})")
-        probes = (active.select(F.col("code").alias("wanted"), F.inline(segments))
-                  .select("wanted", "segment", "value", F.explode(masks).alias("mask"))
-                  .select("wanted", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value")))
-        new = (probes.join(index, ["segment", "value"]).select("wanted", "code", "n").distinct()
-               .withColumn("distance", F.bit_count(F.col("wanted").bitwiseXOR(F.col("code")))))
+        probes = (active.select(F.col("code").alias("wanted"), "reach", F.inline(segments))
+                  .withColumn("mask", F.explode(_masks(radius)))
+                  .select("wanted", "reach", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value")))
+        difference = F.col("wanted").bitwiseXOR(F.col("code"))
+        # Probes are many more than their source's size tells, so they are never broadcast.
+        new = (probes.hint("merge").join(index, ["segment", "value"])
+               .where((F.bit_count(difference) <= F.col("reach"))
+                      & _first_met(difference, F.col("segment"), radius))
+               .select("wanted", "code", "n", "least", F.bit_count(difference).alias("distance")))
         if found is not None:
-            new = new.unionByName(found.join(active.withColumnRenamed("code", "wanted"), "wanted",
-                                             "left_semi")).distinct()
-        before = F.coalesce(F.sum("n").over(nearest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        found = save(new.withColumn("before", before)
-                     .withColumn("limit", F.max(F.when(F.col("before") < k, F.col("distance")))
-                                 .over(Window.partitionBy("wanted")))
-                     .where(F.col("distance") <= F.col("limit"))
-                     .select("wanted", "code", "n", "distance"), folder, f"found-{radius}")
+            new = new.unionByName(found.join(active.select(F.col("code").alias("wanted")), "wanted",
+                                             "left_semi"))
+        # The k smallest ids at a distance belong to the k codes with the smallest first ids.
+        found = save(new.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k)
+                     .drop("place"), folder, f"found-{radius}")
         covered = SEGMENTS * (radius + 1) - 1
-        ready = (found.where(F.col("distance") <= covered).groupBy("wanted").agg(F.sum("n").alias("n"))
-                 .where(F.col("n") >= min(k, total)).select(F.col("wanted").alias("code")))
-        ready = save(ready, folder, f"ready-{radius}")
-        done.append(found.join(ready.withColumnRenamed("code", "wanted"), "wanted", "left_semi"))
-        active = save(active.join(ready, "code", "left_anti"), folder, f"active-{radius}")
+        state = found.groupBy(F.col("wanted").alias("code")).agg(
+            F.sum(F.when(F.col("distance") <= covered, F.col("n"))).alias("sure"),
+            F.when(F.sum("n") >= k, F.max("distance")).alias("now"))
+        state = save(active.join(state, "code", "left").select(
+            "code", F.coalesce("now", "reach").alias("reach"),
+            (F.coalesce("sure", F.lit(0)) >= min(k, total)).alias("ready")), folder, f"state-{radius}")
+        done.append(found.join(state.where("ready").select(F.col("code").alias("wanted")), "wanted",
+                               "left_semi"))
+        active = state.where("NOT ready").drop("ready")
         if active.isEmpty():
             break
     result = done[0]

@@ -3,10 +3,10 @@
 * The greeting is a SQL-language function (``CREATE TEMPORARY FUNCTION ... RETURN``): it
   runs in the JVM like any built-in expression, with no Python round trip.
 * ``register_scalar`` registers a user's Python function as an Arrow-batched pandas UDF.
-* ``register_mean_aggregate`` registers the mean as a pandas aggregate over *partial
-  states* (sum, count). SQL first reduces every group with built-in partial aggregation
-  and the registered aggregate only merges those states, so no group's rows are ever
-  loaded into one Python worker.
+* ``register_aggregate`` registers a user's aggregate over *partial states* such as sum and
+  count. SQL first reduces every group with built-in partial aggregation and the registered
+  aggregate only merges those states, so no group's rows are ever loaded into one Python
+  worker. ``aggregate_by_group_sql`` writes that SQL; the mean is registered this way.
 """
 
 from __future__ import annotations
@@ -52,6 +52,29 @@ def mean_or_nan(c: Column | str) -> Column:
     return F.coalesce(F.avg(col.cast("double")), F.lit(float("nan")))
 
 
+def register_aggregate(spark: SparkSession, function: str, merge: Callable[..., object],
+                       return_type: DataType | str) -> str:
+    """Register ``function(state, ...)``: the result of a group from its partial states.
+
+    ``merge`` takes one Series per state and returns a single value; its parameters and
+    result are annotated (``pd.Series``, ``float``), which marks it as an aggregate.
+    """
+    spark.udf.register(function, F.pandas_udf(merge, return_type))
+    return function
+
+
+def aggregate_by_group_sql(view: str, key: str, function: str, states: dict[str, str],
+                           result: str = "result") -> str:
+    """SQL text calling a registered aggregate per ``key``.
+
+    ``states`` names each partial state and gives the built-in aggregate that makes it, in
+    the order of the function's arguments: ``{"part_sum": "sum(price)"}``.
+    """
+    parts = ", ".join(f"{made} AS {name}" for name, made in states.items())
+    return (f"SELECT {key}, {function}({', '.join(states)}) AS {result} "
+            f"FROM (SELECT {key}, {parts} FROM {view} GROUP BY {key}) partial GROUP BY {key}")
+
+
 def register_mean_aggregate(spark: SparkSession, function: str = "mean_or_nan") -> str:
     """Register ``function(part_sum, part_count)``: merges partial (sum, count) states.
 
@@ -62,8 +85,7 @@ def register_mean_aggregate(spark: SparkSession, function: str = "mean_or_nan")
         n = part_count.sum()
         return float(part_sum.sum() / n) if n else float("nan")
 
-    spark.udf.register(function, F.pandas_udf(merge_means, DoubleType()))
-    return function
+    return register_aggregate(spark, function, merge_means, DoubleType())
 
 
 def mean_by_group_sql(view: str, key: str, value: str, function: str) -> str:
@@ -72,8 +94,6 @@ def mean_by_group_sql(view: str, key: str, value: str, function: str) -> str:
     Arrow turns a NaN returned by a pandas function into NULL, so the NaN of an empty
     group is restored around the call.
     """
-    return (f"SELECT {key}, coalesce({function}(part_sum, part_count), double('NaN')) "
-            f"AS avg_{value} "
-            f"FROM (SELECT {key}, sum(CAST({value} AS DOUBLE)) AS part_sum, "
-            f"count({value}) AS part_count FROM {view} GROUP BY {key}) partial "
-            f"GROUP BY {key}")
+    means = aggregate_by_group_sql(view, key, function, {
+        "part_sum": f"sum(CAST({value} AS DOUBLE))", "part_count": f"count({value})"}, "mean")
+    return f"SELECT {key}, coalesce(mean, double('NaN')) AS avg_{value} FROM ({means}) means"

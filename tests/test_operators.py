@@ -143,3 +143,16 @@ def test_registered_functions_from_sql(spark):
     got = spark.sql("SELECT shout(name) AS s, hello_to(name) AS g FROM names").collect()
     assert sorted((r["s"] or "", r["g"]) for r in got) == [("", "hello:null"),
                                                           ("ANN!", "hello:ann")]
+
+
+def test_registered_aggregate_merges_partial_states(spark):
+    from clicklens.functions.udfs import aggregate_by_group_sql, register_aggregate
+
+    def spread(low: pd.Series, high: pd.Series) -> float:
+        return float(high.max() - low.min())
+
+    register_aggregate(spark, "spread", spread, "double")
+    spark.createDataFrame([("a", 3), ("a", 10), ("b", 4), (None, 1), (None, 2)],
+                          "k string, v int").createOrReplaceTempView("measured")
+    text = aggregate_by_group_sql("measured", "k", "spread", {"low": "min(v)", "high": "max(v)"})
+    assert {r["k"]: r["result"] for r in spark.sql(text).collect()} == {"a": 7.0, "b": 0.0, None: 1.0}

@@ -44,6 +44,11 @@ def test_jdbc_round_trips(spark):
     overwrite_jdbc(people.where("id <= 3"), url, "person", driver=DERBY)
     assert sorted(r["id"] for r in read_jdbc(spark, url, "person", driver=DERBY).collect()) == [1, 2, 3]
     overwrite_jdbc(people, url, "person", driver=DERBY)
+    append_jdbc(spark.createDataFrame([(None, "no id", 1), (99, "beyond", 2)], people.schema),
+                url, "person", driver=DERBY)
+    split = read_jdbc(spark, url, "person", driver=DERBY, key="id", bounds=(1, 12), partitions=4)
+    assert split.rdd.getNumPartitions() == 4
+    assert sorted(r["id"] or 0 for r in split.collect()) == [*range(13), 99]
     ranged = read_jdbc_range(spark, url, "person", "id", 5, 9, partitions=3, driver=DERBY)
     assert ranged.rdd.getNumPartitions() == 3
     assert sorted(r["id"] for r in ranged.collect()) == [6, 7, 8]

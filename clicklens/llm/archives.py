@@ -148,7 +148,10 @@ def read_archives(selected: DataFrame, folder: str, gap: int = 1 << 16, most: in
             yield fetch(ranges)
 
     stretch = F.floor(F.col("offset") / (4 * most))
-    return (selected.select("file", "offset", "length").repartition("file", stretch)
+    # A fixed number of tasks: the index is small, so Spark would join its partitions into few,
+    # but each of its rows stands for a whole record to read.
+    tasks = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (selected.select("file", "offset", "length").repartition(tasks, "file", stretch)
             .sortWithinPartitions("file", "offset").mapInArrow(run, RECORD_SCHEMA))
 
 

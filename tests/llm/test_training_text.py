@@ -162,6 +162,18 @@ def test_wording_measures_and_odd_texts(docs):
     assert quality_rules.judge_quality(docs.limit(0)).isEmpty()
 
 
+def test_copies_do_not_close_the_band_of_a_language(spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").where("lang = 'en'")
+    docs = docs.select("doc_id", "text", "lang")
+    text = F.lit(docs.orderBy("doc_id").where("length(text) > 600").first()["text"])
+    kept = lambda rows: rows.where("doc_id >= 0 AND kept").count()
+    alone = kept(quality_rules.judge_quality(docs))
+    for copy in (text, F.concat(text, F.lit(" "), "id")):
+        copies = spark.range(3 * docs.count()).select((-1 - F.col("id")).alias("doc_id"), copy.alias("text"),
+                                                      F.lit("en").alias("lang"))
+        assert kept(quality_rules.judge_quality(docs.unionByName(copies))) > 0.95 * alone > 100
+
+
 def test_model_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
     model = quality_rules.KneserNey(rng.integers(0, 1 << 24, 500), rng.integers(1, 9, 500))

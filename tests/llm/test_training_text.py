@@ -123,6 +123,17 @@ def test_base_scores_equal_brute_force_and_pairs_help(docs):
     assert language_model.score_texts(docs.limit(0), F.lit(False)).isEmpty()
 
 
+def test_rare_pairs_count_whatever_the_model_holds(spark):
+    texts = ["p q s", "q p r", "p s r q", "r s p s", "s q r p", "t p u"] * 5 + ["a b", "a c", "b c"]
+    held_out = ["r a b r", "r b a r", "p q s", "new p q", None]
+    docs = spark.createDataFrame(list(enumerate(texts + held_out)), "doc_id long, text string")
+    score = lambda **most: {r["doc_id"]: r["score"] for r in language_model.score_texts(
+        docs, F.col("doc_id") >= len(texts), **most).collect()}
+    whole = score()
+    assert whole[len(texts)] > whole[len(texts) + 1] + 0.01  # only "a b" is seen, and once
+    assert score(most_pairs=3) == pytest.approx(whole, rel=1e-5)
+
+
 def test_weights_maximise_the_held_out_likelihood():
     likely, lower = np.array([0.5, 0.001]), np.array([0.1, 0.2])
     weight = language_model.learn_weights(likely, lower, np.array([6, 4]), np.zeros(2, int), np.array([10]))[0]

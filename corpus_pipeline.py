@@ -37,11 +37,16 @@ def well_worded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id, and
-    one row of each id."""
-    copies = near_duplicates(docs).where("doc_id <> component_id")
-    named = _without(docs.where("doc_id IS NOT NULL"), copies).dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    """Keep one row of each group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by a number of their own, as ids may be missing or used twice.
+    """
+    rows = save(docs.withColumn("_row", F.monotonically_increasing_id()),
+                job_folder(spark, "distinct-documents"), "rows")
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (rows.select("_row", "doc_id").join(near_duplicates(rows, key="_row"), "_row")
+             .groupBy("component_id").agg(F.min(by_id)["_row"].alias("_row")))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clicklens.llm import (archives, code_search, language_model, mixing, near_duplicates, packing,
                            quality_classifier, quality_rules, tokens, url_filter)
 from clicklens.llm.components import components
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, distinct_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BASE = " ".join(f"word{i}" for i in range(100))
@@ -253,6 +253,14 @@ def test_nearest_codes_equal_brute_force(spark):
         assert [(r["distance"], r["id"]) for r in found] == best
 
 
+def test_rows_with_repeated_or_missing_ids_lose_only_copies(spark):
+    other = BASE.replace("word", "other")
+    rows = [(1, BASE), (1, other), (None, BASE), (None, other), (None, other + " " + BASE), (0, BASE)]
+    got = distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {tuple(r) for r in got.collect()} == {(0, BASE), (1, other), (None, other + " " + BASE)}
+    assert got.count() == 3
+
+
 def test_stages_take_odd_and_empty_tables(spark, docs, labels, tmp_path):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     table = docs.select("doc_id", "text", "lang", "source").withColumn("n_chars", F.length("text").cast("long"))

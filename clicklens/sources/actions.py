@@ -49,12 +49,14 @@ ACTION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ACTION_FIELDS) + ",
 
 _DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 _TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
-_ID_LIST = "^(null|-?[0-9]+(,-?[0-9]+)*,*)\\z"
+# Possessive repeats: a plain repeated group recurses once per id, and a list of a thousand
+# ids would overflow the task's stack.
+_LIST = "(?:null|-?[0-9]++(?:,-?[0-9]++)*+,*+)"
+_ID_LIST = f"^{_LIST}\\z"
 
 # The whole-line form of the field checks: 13 fields with their shapes, then optional
 # extra fields, then at most one carriage return. One compiled regex, one pass per line.
 _INT = "-?[0-9]+"
-_LIST = f"(null|{_INT}(,{_INT})*,*)"
 _LINE = ("^[0-9]{4}-[0-9]{2}-[0-9]{2}_" + _INT + "_[^_]*_" + _INT + "_"
          "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}_[^_]*_" + _INT + "_" + _INT + "_"
          + "_".join([_LIST] * 4) + "_" + _INT + "(_[\\s\\S]*)?\r?\\z")

@@ -121,3 +121,12 @@ def test_employee_json_types(spark):
     assert [tuple(r) for r in employee_records(raw).collect()] == [
         ("A", 12.0), ("B", 12.5), ("C", None), (None, 1000.0), ("xØ", None), ("E", 7.0)]
     assert rejected_employee_json(raw).count() == 2
+
+
+def test_very_long_id_lists_are_parsed(spark):
+    ids = ",".join(str(i) for i in range(100_000))
+    line = "2024-01-01_1_s1_2_2024-01-01 00:00:02_null_-1_-1_{}_{}_null_null_1"
+    raw = raw_log(spark, [line.format(ids, ids + "," * 50_000), line.format(ids, ids + ",x")])
+    assert [r["order_product_ids"].count(",") for r in user_actions(raw).collect()] == [149_999]
+    assert [r["reject_reason"] for r in rejected_user_actions(raw).collect()] == ["bad order_product_ids"]
+    assert independent_category_counts(user_actions(raw)).count() == 100_000

@@ -115,20 +115,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
     definition = read_definition(tokenizer)
     bits = max(word_tokenizer(definition).tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
     kind = docs.schema[key].dataType
-    encoded = StructType([StructField("key", kind), StructField("row", LongType()),
-                          StructField("n", LongType()), StructField("packed", BinaryType())])
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_tokenizer(definition), np.array([end_id], np.uint32)
-        row = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            ids = [np.concatenate([own, end]) for own in encoder.encode(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(row + np.arange(len(ids))), pa.array([len(own) for own in ids], pa.int64()),
-                 pa.array([pack_bits(own, bits) for own in ids], pa.binary())], names=encoded.names)
-            row += len(ids)
+    listed = StructType([StructField("key", kind)]).add("part", "long").add("file", "string")
+    listed = listed.add("first", "long").add("n_tokens", "long")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = word_tokenizer(definition), np.array([end_id], np.uint32)
         system, path = fs.FileSystem.from_uri(folder)
         part = TaskContext.get().partitionId()
         name = f"part-{part:05d}-{uuid.uuid4().hex}.ids"
@@ -139,20 +130,23 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
             if writer is None:
                 system.create_dir(f"{path}/ids", recursive=True)
                 writer = TokenFileWriter(system.open_output_stream(f"{path}/ids/{name}", compression=None), bits)
-            first, sizes = writer.count, batch.column(2).to_numpy()
-            for data, n in zip(batch.column(3), sizes.tolist()):
-                writer.add(unpack_bits(data.as_buffer(), bits, n))
+            first, sizes = [], []
+            for ids in encoder.encode(batch.column(1)):
+                first.append(writer.count)
+                sizes.append(len(ids) + 1)
+                writer.add(ids)
+                writer.add(end)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([part] * len(batch), pa.int64()), pa.array([name] * len(batch)),
-                 pa.array(first + np.cumsum(sizes) - sizes), batch.column(2)], names=listed.names)
+                 pa.array(first, pa.int64()), pa.array(sizes, pa.int64())], names=listed.names)
         if writer is not None:
             writer.close()
 
-    listed = StructType([StructField("key", kind)]).add("part", "long").add("file", "string")
-    listed = listed.add("first", "long").add("n_tokens", "long")
-    ids = save(docs.select(F.col(key), F.col(text)).mapInArrow(encode, encoded), folder, "encoded")
-    index = save(ids.repartitionByRange("key", "row").sortWithinPartitions("key", "row").mapInArrow(write, listed),
-                 folder, "written")
+    # The row number splits a key that very many rows share.
+    ordered = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+               .withColumn("row", F.monotonically_increasing_id())
+               .repartitionByRange("key", "row").sortWithinPartitions("key", "row").select("key", "text"))
+    index = save(ordered.mapInArrow(write, listed), folder, "written")
     files = index.groupBy("part", "file").agg(F.sum("n_tokens").alias("total"))
     before = F.sum("total").over(Window.orderBy("part")) - F.col("total")
     return save(index.join(files.select("file", before.alias("before")), "file").select(

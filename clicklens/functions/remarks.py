@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,3 +50,14 @@ def share_remark(counts: DataFrame, keys: Sequence[str], item: str, n: str = "n"
     remark = F.array_join(
         F.array_append(F.transform("__parts", lambda p: p["__part"]), F.col("__rest")), sep)
     return rest.select(*keys, total_col, remark.alias(result_col))
+
+
+def remark_of_counts(values: pd.Series, counts: pd.Series, top: int = 2, sep: str = " ",
+                     other: str = OTHER_LABEL) -> str | None:
+    """The remark as an aggregate for SQL text (``functions.udfs.register_aggregate``)."""
+    total = int(counts.sum())
+    if not total:
+        return None
+    best = sorted(zip(values, counts), key=lambda pair: (-pair[1], pair[0]))[:top]
+    rest = total - sum(n for _, n in best)
+    return sep.join(f"{name}{n / total * 100:.2f}%" for name, n in [*best, (other, rest)])

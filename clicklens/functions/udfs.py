@@ -1,21 +1,28 @@
-"""Functions registered for SQL text: scalar functions and a mergeable mean aggregate.
+"""Functions registered for SQL text: scalar functions and aggregates.
 
 * The greeting is a SQL-language function (``CREATE TEMPORARY FUNCTION ... RETURN``): it
   runs in the JVM like any built-in expression, with no Python round trip.
 * ``register_scalar`` registers a user's Python function as an Arrow-batched pandas UDF.
-* ``register_aggregate`` registers a user's aggregate over *partial states* such as sum and
-  count. SQL first reduces every group with built-in partial aggregation and the registered
-  aggregate only merges those states, so no group's rows are ever loaded into one Python
-  worker. ``aggregate_by_group_sql`` writes that SQL; the mean is registered this way.
+* ``register_aggregate`` registers any aggregate that a user writes over a group's values.
+  Spark counts each distinct value per group first and the function gets those counts, so a
+  group costs as much as it has different values, however many rows it has. The function
+  stands beside ``count``, ``sum`` and all other aggregates in one SELECT.
+* ``register_state_aggregate`` registers a user's aggregate over *partial states* such as sum
+  and count, for groups with more different values than a task can hold. SQL first reduces
+  every group with built-in partial aggregation and the registered aggregate only merges those
+  states. ``aggregate_by_group_sql`` writes that SQL; the mean is registered this way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, DoubleType
 
 #: Greeting prefix of the greeting function.
@@ -52,8 +59,44 @@ def mean_or_nan(c: Column | str) -> Column:
     return F.coalesce(F.avg(col.cast("double")), F.lit(float("nan")))
 
 
-def register_aggregate(spark: SparkSession, function: str, merge: Callable[..., object],
+def register_aggregate(spark: SparkSession, function: str,
+                       aggregate: Callable[[pd.Series, pd.Series], object],
                        return_type: DataType | str) -> str:
+    """Register ``aggregate(values, counts)`` for SQL text under the name ``function``.
+
+    SQL calls it on a group's counted values, a list of (value, number of rows)::
+
+        SELECT shop, sum(n) AS orders, median_price(collect_list(struct(price, n))) AS price
+        FROM (SELECT shop, price, count(*) AS n FROM orders GROUP BY shop, price)
+        GROUP BY shop
+
+    ``aggregate`` gets the distinct values of one group, in rising order, and how often each
+    occurs; what it returns is the group's result, None for NULL. Equal values are added up
+    first, so the inner query may group by further columns too. NULL values are left out, as
+    by the built-in aggregates; a group without any other value gives two empty Series.
+    """
+    kind = to_arrow_type(_data_type(return_type))
+
+    def run(groups: pa.Array) -> pa.Array:
+        group = pa.array(np.repeat(np.arange(len(groups)), groups.value_lengths().fill_null(0).to_numpy()))
+        value, n = groups.flatten().flatten()
+        counted = (pa.table({"group": group, "value": value, "n": n}).filter(value.is_valid())
+                   .group_by(["group", "value"]).aggregate([("n", "sum")])
+                   .sort_by([("group", "ascending"), ("value", "ascending")]))
+        ends = np.searchsorted(counted["group"].to_numpy(), np.arange(len(groups) + 1)).tolist()
+        values, counts = counted["value"].to_pandas(), counted["n_sum"].to_pandas()
+        return pa.array([aggregate(values.iloc[a:b], counts.iloc[a:b]) for a, b in zip(ends, ends[1:])], kind)
+
+    spark.udf.register(function, F.arrow_udf(run, return_type))
+    return function
+
+
+def _data_type(name: DataType | str) -> DataType:
+    return name if isinstance(name, DataType) else DataType.fromDDL(name)
+
+
+def register_state_aggregate(spark: SparkSession, function: str, merge: Callable[..., object],
+                             return_type: DataType | str) -> str:
     """Register ``function(state, ...)``: the result of a group from its partial states.
 
     ``merge`` takes one Series per state and returns a single value; its parameters and
@@ -85,7 +128,7 @@ def register_mean_aggregate(spark: SparkSession, function: str = "mean_or_nan")
         n = part_count.sum()
         return float(part_sum.sum() / n) if n else float("nan")
 
-    return register_aggregate(spark, function, merge_means, DoubleType())
+    return register_state_aggregate(spark, function, merge_means, DoubleType())
 
 
 def mean_by_group_sql(view: str, key: str, value: str, function: str) -> str:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.functions.remarks import share_remark
+from clicklens.functions.remarks import remark_of_counts, share_remark
+from clicklens.functions.udfs import register_aggregate
 from clicklens.operators.ranking import top_k_with_ties
 from clicklens.plans.common import load_actions, load_cities, load_products
 from clicklens.sources.actions import ACTION_COLUMNS
@@ -89,6 +90,21 @@ def daily_active_users_by_area(actions: DataFrame, cities: DataFrame) -> DataFra
             .groupBy("date", "area").agg(F.count_distinct("user_id").alias("users")))
 
 
+def keyword_cities(actions: DataFrame, cities: DataFrame, function: str = "city_remark"
+                   ) -> DataFrame:
+    """Searches per keyword and the cities they come from, through an aggregate registered
+    for SQL text."""
+    spark = actions.sparkSession
+    register_aggregate(spark, function, remark_of_counts, "string")
+    searches = actions.where(F.col("search_keyword").isNotNull()).join(cities, "city_id")
+    return spark.sql(f"""
+        SELECT search_keyword, sum(n) AS searches,
+               {function}(collect_list(struct(city_name, n))) AS result
+        FROM (SELECT search_keyword, city_name, count(*) AS n FROM {{searches}}
+              GROUP BY search_keyword, city_name)
+        GROUP BY search_keyword""", searches=searches)
+
+
 # Jobs over a dataset folder ------------------------------------------------------------
 
 def enrich_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,3 +140,7 @@ def top_keywords_by_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_active_users_by_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_active_users_by_area(load_actions(spark, tables_dir),
                                       load_cities(spark, tables_dir))
+
+
+def keyword_cities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyword_cities(load_actions(spark, tables_dir), load_cities(spark, tables_dir))

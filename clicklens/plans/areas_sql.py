@@ -73,3 +73,20 @@ SELECT a.date, c.area, count(DISTINCT a.user_id) AS users
 FROM ({USER_ACTIONS_SQL}) a JOIN city_info c ON a.city_id = c.city_id
 GROUP BY 1, 2
 """
+
+KEYWORD_CITIES_SQL = f"""
+WITH per_name AS (
+       SELECT a.search_keyword, c.city_name, count(*) AS n
+       FROM ({USER_ACTIONS_SQL}) a JOIN city_info c ON a.city_id = c.city_id
+       WHERE a.search_keyword IS NOT NULL GROUP BY 1, 2),
+     ranked AS (
+       SELECT *, sum(n) OVER (PARTITION BY search_keyword) AS total,
+              row_number() OVER (PARTITION BY search_keyword ORDER BY n DESC, city_name) AS r
+       FROM per_name)
+SELECT search_keyword, CAST(max(total) AS BIGINT) AS searches,
+       string_agg(city_name || {_SHARE.format(n='n', total='total')}, ' ' ORDER BY r)
+         FILTER (WHERE r <= 2)
+       || ' 其他' || {_SHARE.format(n='(max(total) - sum(n) FILTER (WHERE r <= 2))',
+                                   total='max(total)')} AS result
+FROM ranked GROUP BY search_keyword
+"""

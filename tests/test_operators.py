@@ -146,13 +146,33 @@ def test_registered_functions_from_sql(spark):
 
 
 def test_registered_aggregate_merges_partial_states(spark):
-    from clicklens.functions.udfs import aggregate_by_group_sql, register_aggregate
+    from clicklens.functions.udfs import aggregate_by_group_sql, register_state_aggregate
 
     def spread(low: pd.Series, high: pd.Series) -> float:
         return float(high.max() - low.min())
 
-    register_aggregate(spark, "spread", spread, "double")
+    register_state_aggregate(spark, "spread", spread, "double")
     spark.createDataFrame([("a", 3), ("a", 10), ("b", 4), (None, 1), (None, 2)],
                           "k string, v int").createOrReplaceTempView("measured")
     text = aggregate_by_group_sql("measured", "k", "spread", {"low": "min(v)", "high": "max(v)"})
     assert {r["k"]: r["result"] for r in spark.sql(text).collect()} == {"a": 7.0, "b": 0.0, None: 1.0}
+
+
+def test_any_aggregate_is_called_from_sql_beside_a_row_count(spark):
+    """A weighted median and a list of modes, called in one statement on two columns."""
+    from clicklens.functions.udfs import register_aggregate
+
+    def median(values, counts):
+        return float(values.repeat(counts).median()) if len(values) else None
+
+    register_aggregate(spark, "middle", median, "double")
+    register_aggregate(spark, "modes", lambda v, n: v[n == n.max()].tolist(), "array<string>")
+    rows = [("a", 1.0, "x"), ("a", 1.0, "y"), ("a", 9.0, "x"), ("a", 2.0, "y"), ("a", None, "z"),
+            ("b", None, None), (None, 5.0, "q")]
+    spark.createDataFrame(rows, "k string, v double, w string").createOrReplaceTempView("sold")
+    got = spark.sql("""
+        SELECT k, sum(n) AS n, middle(collect_list(struct(v, n))) AS v,
+               modes(collect_list(struct(w, n))) AS w
+        FROM (SELECT k, v, w, count(*) AS n FROM sold GROUP BY k, v, w) GROUP BY k""")
+    assert {r["k"]: (r["n"], r["v"], r["w"]) for r in got.collect()} == {
+        "a": (5, 1.5, ["x", "y"]), "b": (1, None, []), None: (1, 5.0, ["q"])}

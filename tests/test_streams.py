@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from clicklens.streaming import actions as action_streams
 from clicklens.streaming import words as word_streams
+from clicklens.streaming.sinks import read_sink
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -96,7 +98,7 @@ def test_join_counts_and_window_files(spark):
                                   f"{folder}/oc", "words", "txt").awaitTermination()
     files = word_streams.window_file_results(spark, f"{folder}/out")
     assert counts(files.where("word = 'c'"), "batch_time") == {(naive(6),): 1, (naive(9),): 1}
-    one = spark.read.parquet(f"{folder}/out/batch=words-{int(at(3).timestamp() * 1000)}.txt")
+    one = spark.read.parquet(f"{folder}/out/words-{int(at(3).timestamp() * 1000)}.txt")
     assert {r["word"]: r["n"] for r in one.collect()} == {"a": 1, "b": 1}
 
 
@@ -151,3 +153,54 @@ def test_continuous_query_drains_then_resumes(spark):
     drain_and_stop(query)
     again = counts(word_streams.window_results(spark, sink), "window_start", "word")
     assert again == {(naive(0), "p"): 1, (naive(0), "q"): 2, (naive(4), "p"): 1}
+
+
+def test_a_late_line_replaces_its_window_folder(spark):
+    """Within one run and after a restart; other windows' folders stay as they are."""
+    folder = tempfile.mkdtemp(prefix="replace-")
+
+    def run():
+        word_streams.run_window_files(feed(spark, folder), f"{folder}/out", f"{folder}/p", f"{folder}/c",
+                                      "words", "txt").awaitTermination()
+        return counts(word_streams.window_file_results(spark, f"{folder}/out"), "batch_time", "word")
+
+    land(spark, folder, "f0", [(0, "a", at(0), "a"), (1, "a", at(30), "b")])
+    land(spark, folder, "f1", [(2, "a", at(1), "a c")])
+    first = {(naive(3), "a"): 2, (naive(6), "a"): 2, (naive(3), "c"): 1, (naive(6), "c"): 1,
+             (naive(33), "b"): 1, (naive(36), "b"): 1}
+    assert run() == first
+    land(spark, folder, "f2", [(3, "a", at(2), "c")])
+    assert run() == first | {(naive(3), "c"): 2, (naive(6), "c"): 2}
+    assert sorted(os.listdir(f"{folder}/out")) == sorted(
+        f"words-{int(at(s).timestamp() * 1000)}.txt" for s in (3, 6, 33, 36))
+
+
+def test_sink_stays_compact_over_many_batches(spark):
+    """A made-up job of 75 batches, stopped and restarted, with one batch written twice."""
+    from clicklens.streaming.sinks import BatchSink, add_up, current_folders, merged_counts
+    path = tempfile.mkdtemp(prefix="compact-") + "/sink"
+    for batches in (range(0, 40), range(39, 75)):
+        sink = BatchSink(path, merge=add_up(["k"], ["n"]))
+        for i in batches:
+            sink(spark.createDataFrame([("all", 1), (f"k{i % 3}", i)], "k string, n long").coalesce(1), i)
+    assert [int(f[-12:]) for f in current_folders(spark, path)] == [63, 71, 72, 73, 74]
+    assert {r["k"]: r["n"] for r in merged_counts(spark, path, ["k"], ["n"]).collect()} == {
+        "all": 75, **{f"k{j}": sum(range(j, 75, 3)) for j in range(3)}}
+
+
+def test_clean_actions_keep_the_first_delivery(spark):
+    """Made-up lines: one delivered three times, the earliest in a later file; one broken."""
+    folder = tempfile.mkdtemp(prefix="clean-")
+    line = "2024-01-01_1_s1_1_2024-01-01 00:00:01_null_1_{}_null_null_null_null_{}"
+    for i, rows in enumerate([[(line.format(10, 1), at(50)), ("broken", at(0))],
+                              [(line.format(10, 1), at(20)), (line.format(99, 9), at(1))],
+                              [(line.format(10, 1), at(80))]]):
+        spark.createDataFrame(rows, action_streams.LOG_SCHEMA).write.parquet(f"{folder}/landing/f{i}")
+        log = action_streams.log_stream(spark, f"{folder}/landing/*")
+        action_streams.run_clean_actions(log, f"{folder}/t", f"{folder}/q", f"{folder}/c").awaitTermination()
+    products = spark.createDataFrame([(10, "kettle")], "product_id long, product_name string")
+    cities = spark.createDataFrame([(1, "Ashby", "north")], "city_id long, city_name string, area string")
+    got = action_streams.clean_actions(spark, f"{folder}/t", products, cities).collect()
+    assert sorted((r["click_product_id"], _plain(r["received_at"]), r["product_name"], r["area"]) for r in got) == [
+        (10, naive(20), "kettle", "north"), (99, naive(1), None, None)]
+    assert [r["line"] for r in read_sink(spark, f"{folder}/q").collect()] == ["broken"]

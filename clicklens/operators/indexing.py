@@ -37,8 +37,8 @@ def with_index(df: DataFrame, order: Sequence[Column | str], index_col: str = "i
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    # As many ranges as the input has partitions (at least the shuffle setting), so a
-    # range stays about one input split in size however large the table is.
+    # The shuffle setting says how many ranges there are; raise it with the table's size, so
+    # that a range stays small enough to be sorted by one task.
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _order_cols(order) + [F.col("__tie")]
     ordered = (df.withColumn("__tie", F.rand(seed))
@@ -75,6 +75,34 @@ def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
             .drop("__idx", "__start", *names))
 
 
+def with_next(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[Column | str],
+              values: dict[str, str]) -> DataFrame:
+    """``df`` plus columns of the row that follows in ``order`` within the same ``keys``.
+
+    ``values`` names each new column and the one it takes; they are NULL on the last row of a
+    group. ``bucket`` must rise with ``order``, for instance the hour of its time column: it cuts
+    a large group into parts that different tasks sort, in one pass over the rows. Only the first
+    row of each part is then handed to the part before it.
+    """
+    part = Window.partitionBy(*keys, "__bucket").orderBy(*_order_cols(order))
+    own = F.struct(*(F.col(source).alias(name) for name, source in values.items()))
+    # Both uses of these rows need the same columns, so that Spark shuffles them once.
+    rows = (df.withColumn("__bucket", bucket).withColumn("__own", own)
+            .withColumn("__next", F.lead("__own").over(part))
+            .withColumn("__previous", F.lag("__own").over(part)))
+    group = Window.partitionBy(*(f"__{k}" for k in keys)).orderBy("__later")
+    firsts = rows.where(F.col("__previous").isNull()).select(
+        *(F.col(k).alias(f"__{k}") for k in keys), F.col("__bucket").alias("__later"),
+        F.col("__own").alias("__first"))
+    firsts = firsts.select("*", F.lag("__later").over(group).alias("__earlier"),
+                           F.row_number().over(group).alias("__number")).where("__number > 1")
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys),
+                  F.col("__bucket").eqNullSafe(F.col("__earlier")))
+    found = F.coalesce("__next", "__first")
+    return (rows.join(firsts, same, "left")
+            .select(*df.columns, *(found[name].alias(name) for name in values)))
+
+
 def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[Column | str],
                     right_order: Sequence[Column | str], left_value: str, right_value: str,
                     pos_col: str = "pos", strict: bool = True) -> DataFrame:

@@ -3,17 +3,17 @@
 Per-session lists are built with ``collect_list`` inside a hash aggregate, which merges
 partial lists map-side, then sorted once per session. Page-to-page jumps do not use a
 window partitioned by session: a crawler session can hold a large share of all rows, so
-consecutive actions are paired through global positions (see ``operators.indexing``)
-and an equi-join on (session, position + 1), which spreads any session over many tasks.
+sessions are cut by the hour and only the first action of each hour is passed on to the hour
+before (``operators.indexing.with_next``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.text import id_list
-from clicklens.operators.indexing import with_index
+from clicklens.operators.indexing import with_next
 from clicklens.plans.common import load_actions
 
 
@@ -56,16 +56,14 @@ def page_jump_conversion(actions: DataFrame) -> DataFrame:
     ``jumps`` counts consecutive (from_page, to_page) pairs, ``visits`` all actions on
     from_page, and ``rate = jumps / visits``.
     """
-    steps = with_index(actions.select("session_id", "action_time", "page_id", "received_at"),
-                       ["session_id", "action_time", "page_id", "received_at"], "idx")
-    here = steps.select("session_id", "idx", F.col("page_id").alias("from_page"))
-    nxt = steps.select("session_id", (F.col("idx") - 1).alias("idx"),
-                       F.col("page_id").alias("to_page"))
-    jumps = (here.join(nxt, ["session_id", "idx"])
-             .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("jumps")))
-    visits = actions.groupBy(F.col("page_id").alias("from_page")).agg(
-        F.count(F.lit(1)).alias("visits"))
-    return (jumps.join(visits, "from_page")
+    steps = with_next(actions.select("session_id", "action_time", "page_id", "received_at"), ["session_id"],
+                      F.date_trunc("hour", "action_time"), ["action_time", "page_id", "received_at"],
+                      {"to_page": "page_id"})
+    # Last actions of a session have no next page; they are visits but no jumps.
+    counted = (steps.groupBy(F.col("page_id").alias("from_page"), "to_page")
+               .agg(F.count(F.lit(1)).alias("jumps"))
+               .withColumn("visits", F.sum("jumps").over(Window.partitionBy("from_page"))))
+    return (counted.where(F.col("to_page").isNotNull())
             .select("from_page", "to_page", "jumps", "visits",
                     (F.col("jumps") / F.col("visits")).alias("rate")))
 

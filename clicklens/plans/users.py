@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.text import id_list
@@ -92,15 +92,22 @@ def unpaid_order_items(actions: DataFrame, products: DataFrame) -> DataFrame:
 def web_log_visits(log: DataFrame, minutes: int = 30) -> DataFrame:
     """Requests of one address, grouped into visits that end after ``minutes`` of silence.
 
-    A pause of exactly ``minutes`` continues the visit.
+    A pause of exactly ``minutes`` continues the visit. Requests are grouped hour by hour
+    first, so that no task sorts all requests of a busy address; the parts of a visit are then
+    put together.
     """
     time = F.col("request_time")
     visit = F.session_window("request_time", f"{minutes} minutes")
     at_end = F.struct((-F.unix_seconds(time.cast("timestamp"))).alias("before_end"), "url")
-    return (log.groupBy("ip", visit.alias("visit"))
-            .agg(F.min(time).alias("visit_start"), F.max(time).alias("visit_end"),
-                 F.count("*").alias("hits"), F.min(F.struct("request_time", "url")).alias("entry"),
-                 F.min(at_end).alias("exit"))
+    parts = (log.groupBy("ip", F.date_trunc("hour", "request_time").alias("hour"), visit.alias("visit"))
+             .agg(F.min(time).alias("start"), F.max(time).alias("end"), F.count("*").alias("hits"),
+                  F.min(F.struct("request_time", "url")).alias("entry"), F.min(at_end).alias("exit")))
+    by_time = Window.partitionBy("ip").orderBy("start")
+    pause = F.col("start") > F.lag("end").over(by_time) + F.make_dt_interval(mins=F.lit(minutes))
+    return (parts.withColumn("new", F.coalesce(pause, F.lit(True)).cast("int"))
+            .withColumn("number", F.sum("new").over(by_time)).groupBy("ip", "number")
+            .agg(F.min("start").alias("visit_start"), F.max("end").alias("visit_end"),
+                 F.sum("hits").alias("hits"), F.min("entry").alias("entry"), F.min("exit").alias("exit"))
             .select("ip", "visit_start", "visit_end", "hits", F.col("entry.url").alias("entry_url"),
                     F.col("exit.url").alias("exit_url")))
 

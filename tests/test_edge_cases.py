@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.text import id_list, percent
 from clicklens.operators.indexing import position_within
 from clicklens.operators.keyed import cogroup
-from clicklens.plans import activity, categories, ingest, users
+from clicklens.plans import activity, categories, ingest, sessions, users
 from clicklens.sources.actions import user_actions
 from clicklens.sources.employees import parse_employee_json
 from clicklens.streaming import actions as action_streams
@@ -117,13 +117,14 @@ def test_hourly_clicks_with_a_watermark(spark, tmp_path):
     assert (row["window_start"], row["category_id"], row["clicks"]) == (datetime(2024, 3, 1, 10), 4, 1)
 
 
-@pytest.mark.parametrize("report", [activity.busiest_user_share, categories.category_action_counts])
+@pytest.mark.parametrize("report", [activity.busiest_user_share, categories.category_action_counts,
+                                    sessions.page_jump_conversion])
 def test_reports_read_the_log_once(spark, tmp_path, report):
     log(spark, action(category=4)).write.parquet(str(tmp_path / "log"))
     result = report(user_actions(spark.read.parquet(str(tmp_path / "log"))))
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert plan.count("FileScan") == 1 or "ReusedExchange" in plan
+    assert plan.count("Scan parquet") == 1, plan
 
 
 def test_visits_end_after_more_than_thirty_minutes(spark):

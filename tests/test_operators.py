@@ -176,3 +176,20 @@ def test_any_aggregate_is_called_from_sql_beside_a_row_count(spark):
         FROM (SELECT k, v, w, count(*) AS n FROM sold GROUP BY k, v, w) GROUP BY k""")
     assert {r["k"]: (r["n"], r["v"], r["w"]) for r in got.collect()} == {
         "a": (5, 1.5, ["x", "y"]), "b": (1, None, []), None: (1, 5.0, ["q"])}
+
+
+def test_next_rows_cross_the_parts_of_a_group(spark):
+    """Groups, one of them NULL, cut into parts of ten, against a sort of each group."""
+    import random
+
+    from clicklens.operators.indexing import with_next
+
+    numbers = random.Random(4).sample(range(300), 120)
+    rows = [(None if n % 5 == 0 else n % 3, n, f"v{n}" if n % 7 else None) for n in numbers]
+    frame = spark.createDataFrame(rows, "k long, t long, v string").repartition(4)
+    got = with_next(frame, ["k"], F.floor(F.col("t") / 10), ["t"], {"next_t": "t", "next_v": "v"})
+    expected = {}
+    for k in {row[0] for row in rows}:
+        group = sorted((row for row in rows if row[0] == k), key=lambda row: row[1])
+        expected |= {a[1]: (a[0], a[2], b[1], b[2]) for a, b in zip(group, [*group[1:], (None,) * 3])}
+    assert {r["t"]: (r["k"], r["v"], r["next_t"], r["next_v"]) for r in got.collect()} == expected

@@ -22,3 +22,14 @@ SELECT 'user_visit_action' AS table_name, count(*) AS rows FROM ({USER_ACTIONS_S
 UNION ALL SELECT 'product_info', count(*) FROM product_info
 UNION ALL SELECT 'city_info', count(*) FROM city_info
 """
+
+CELL_HISTORY_SQL = """
+WITH v AS (SELECT row_key, family, qualifier, version, max(value) AS value
+           FROM cell_puts GROUP BY 1, 2, 3, 4),
+     changes AS (SELECT * FROM v
+                 QUALIFY lag(value) OVER (PARTITION BY row_key, family, qualifier ORDER BY version)
+                         IS DISTINCT FROM value)
+SELECT row_key, family, qualifier, value, version AS valid_from,
+       lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS valid_to
+FROM changes
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from clicklens.plans.ingest import incremental_action_load, number_actions, sample_actions
@@ -71,6 +72,22 @@ def test_cells_flatten_and_upsert(spark):
            for r in read_cell_store(spark, f"{folder}/store").collect()}
     assert got == {("r1", "name"): ("new", 2), ("r1", "city"): ("x", 5),
                    ("r2", "name"): ("keep", 3), ("r3", "clicks"): ("b", 9)}
+    assert read_cell_store(spark, f"{folder}/store", version=1).count() == 3
+
+
+def test_an_upsert_that_fails_leaves_the_store_whole(spark):
+    folder = tempfile.mkdtemp(prefix="killed-") + "/store"
+    puts = spark.range(200).select(F.col("id").cast("string").alias("row_key"), F.lit("f").alias("family"),
+                                   F.lit("q").alias("qualifier"), F.lit("old").alias("value"),
+                                   F.lit(1).cast("long").alias("version"))
+    write_cell_store(spark, puts, folder)
+    broken = F.when(F.col("row_key") == "150", F.raise_error(F.lit("lost"))).otherwise(F.lit("new"))
+    with pytest.raises(Exception, match="lost"):
+        upsert_cells(spark, folder, puts.withColumn("value", broken).withColumn("version", F.lit(2).cast("long")))
+    assert [tuple(r) for r in read_cell_store(spark, folder).groupBy("value").count().collect()] == [("old", 200)]
+    # Another number of buckets than the store has must not leave a cell twice.
+    upsert_cells(spark, folder, puts.where("row_key < '15'").withColumn("version", F.lit(3).cast("long")), buckets=5)
+    assert read_cell_store(spark, folder).count() == 200
 
 
 def test_catalog_and_sql_over(spark):

@@ -8,6 +8,7 @@ from clicklens.functions.udfs import (mean_by_group_sql, mean_or_nan, register_m
                                       sum_or_zero)
 from clicklens.session import job_folder
 from clicklens.sources.employees import employee_records, rejected_employee_json
+from clicklens.sources.json_records import load_undeclared_json
 from clicklens.sources.tables import read_table
 
 
@@ -59,3 +60,9 @@ def salary_mean_or_nan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salary_mean_by_name_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return salary_mean_by_name_sql(spark, _records(spark, tables_dir))
+
+
+def load_undeclared_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the records without a declared schema into a new job folder; returns their fields."""
+    return load_undeclared_json(read_table(spark, tables_dir, "employee_json"),
+                                job_folder(spark, "load_undeclared_json"))

@@ -15,7 +15,8 @@ from clicklens.sources.catalog import publish_tables, sql_over, table_row_counts
 from clicklens.sources.cells import read_cell_store, to_cells, upsert_cells, write_cell_store
 from clicklens.sources.files import (read_lines, read_sequence_file, write_lines,
                                      write_sequence_file)
-from clicklens.sources.jdbc import append_jdbc, overwrite_jdbc, read_jdbc, read_jdbc_range
+from clicklens.sources.jdbc import (append_jdbc, overwrite_jdbc, read_jdbc, read_jdbc_balanced,
+                                    read_jdbc_range, split_points)
 from clicklens.sources.tables import read_table
 
 DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -55,6 +56,22 @@ def test_jdbc_round_trips(spark):
     assert sorted(r["id"] for r in ranged.collect()) == [6, 7, 8]
 
 
+def test_a_skewed_key_is_read_in_equal_parts(spark):
+    """Made-up keys: most in a short stretch far from the others, one very common, some missing."""
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    keys = [*range(300), *range(10 ** 12, 10 ** 12 + 2000), *[-5] * 50, *[None] * 40]
+    frame = spark.createDataFrame(list(enumerate(keys)), "row long, k long")
+    append_jdbc(frame.coalesce(1), url, "skewed", driver=DERBY)
+    for bounds in (None, (0, 100), (-10 ** 9, 10 ** 13)):
+        read = read_jdbc_balanced(spark, url, "skewed", "k", 8, bounds, driver=DERBY)
+        parts = read.groupBy(F.spark_partition_id()).count().collect()
+        assert len(parts) == 8 and max(r["count"] for r in parts) < 2 * len(keys) / 8
+        assert sorted(r["row"] for r in read.collect()) == list(range(len(keys)))
+    append_jdbc(frame.limit(0), url, "nothing", driver=DERBY)
+    assert split_points(spark, url, "nothing", "k", 4, props={"driver": DERBY}) == []
+    assert read_jdbc_balanced(spark, url, "nothing", "k", driver=DERBY).isEmpty()
+
+
 def test_cells_flatten_and_upsert(spark):
     people = spark.createDataFrame([(7, "Ann", 30), (8, None, 21)], "id long, name string, age int")
     cells = sorted(r["line"] for r in to_cells(people, "id", "info", ["name", "age"]).collect())

@@ -13,6 +13,7 @@ from clicklens.sources.access_log import parse_access_log, request_hours, reques
 from clicklens.sources.actions import (format_action_line, parse_user_actions,
                                        rejected_user_actions, user_actions)
 from clicklens.sources.employees import employee_records, rejected_employee_json
+from clicklens.sources.json_records import load_undeclared_json
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -130,3 +131,22 @@ def test_very_long_id_lists_are_parsed(spark):
     assert [r["order_product_ids"].count(",") for r in user_actions(raw).collect()] == [149_999]
     assert [r["reject_reason"] for r in rejected_user_actions(raw).collect()] == ["bad order_product_ids"]
     assert independent_category_counts(user_actions(raw)).count() == 100_000
+
+
+def test_undeclared_json_becomes_typed_columns(spark, tmp_path):
+    """Made-up records, some deliberately broken."""
+    texts = ['{"i": 1, "d": 2, "b": true, "s": "1", "m": 1, "n": null, "o": {"x": [1, 2.50]}, "Same": 1}',
+             ' {"i": -9223372036854775808, "d": 1e3, "b": null, "m": "x", "same": "a.b`c"} ',
+             '{"i": 7, "i": 8, "big": 9223372036854775808, "a.b`c": 1.0, "": false, "half": "\\ud800"}',
+             "{}", '{"i": 1', '{"i": 1} x', "[1]", "3", "", '{"i": NaN}', "[" * 100_000, None]
+    report = load_undeclared_json(spark.createDataFrame([(t,) for t in texts], "json string"), str(tmp_path))
+    assert {r["field"]: (r["type"], r["filled"]) for r in report.collect()} == {
+        "i": ("bigint", 3), "d": ("double", 2), "b": ("boolean", 1), "s": ("string", 1), "m": ("string", 2),
+        "n": ("string", 0), "o": ("string", 1), "Same": ("bigint", 1), "same": ("string", 1),
+        "big": ("double", 1), "a.b`c": ("double", 1), "": ("boolean", 1), "half": ("string", 1)}
+    rows = {r["i"]: r.asDict() for r in spark.read.parquet(f"{tmp_path}/records").collect()}
+    assert set(rows) == {1, -2 ** 63, 8, None}
+    assert rows[1]["o"] == '{"x": [1, 2.5]}' and rows[1]["m"] == "1" and rows[1]["d"] == 2.0
+    assert rows[1]["Same"] == 1 and rows[-2 ** 63]["same_2"] == "a.b`c" and rows[8]["_"] is False
+    rejected = spark.read.parquet(f"{tmp_path}/rejected")
+    assert rejected.count() == 8 and rejected.where("reject_reason = 'not a JSON object'").count() == 2

@@ -185,6 +185,23 @@ def test_copies_do_not_close_the_band_of_a_language(spark):
         assert kept(quality_rules.judge_quality(docs.unionByName(copies))) > 0.95 * alone > 100
 
 
+@pytest.mark.parametrize("size", [6, 60, 300])
+def test_documents_of_a_small_language_stay(spark, size):
+    """English documents beside the same kind of text in Greek letters, made up by replacing letters."""
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").where("lang = 'en'")
+    labels = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/labels.parquet")
+    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi").select("doc_id", "text", "lang")
+    greek = good.orderBy("doc_id").limit(size).select(
+        (F.col("doc_id") + 10 ** 6).alias("doc_id"), F.lit("el").alias("lang"),
+        F.translate(F.lower("text"), "abcdefghiklmnoprstuxyz", "αβψδεφγηικλμνοπρστυχυζ").alias("text"))
+    noise = spark.createDataFrame([(-1, "#x9 @@ %% zq; " * 3 + " ".join(f"{i * 7919 % 9973:x}#" for i in range(200)), "en")],
+                                  "doc_id long, text string, lang string")
+    got = quality_rules.judge_quality(docs.select("doc_id", "text", "lang").unionByName(greek).unionByName(noise))
+    small = got.where("doc_id >= 1000000 AND NOT base_failed").agg(F.count("*"), F.count_if("kept")).first()
+    assert small[1] >= 0.97 * small[0] > 0
+    assert got.where("doc_id = -1 AND NOT base_failed AND NOT kept").count() == 1
+
+
 def test_model_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
     model = quality_rules.KneserNey(rng.integers(0, 1 << 24, 500), rng.integers(1, 9, 500))

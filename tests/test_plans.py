@@ -47,20 +47,12 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, data_root):
         assert "WindowGroupLimit" in plan, job.__name__
 
 
-def _window_lists(line: str) -> list[str]:
-    """Top-level bracketed argument lists of a printed ``Window`` node."""
-    body = line[line.index("Window [") + len("Window "):]
-    lists, depth, start = [], 0, 0
-    for i, ch in enumerate(body):
-        if ch in "[(":
-            if depth == 0 and ch == "[":
-                start = i
-            depth += 1
-        elif ch in "])":
-            depth -= 1
-            if depth == 0 and ch == "]":
-                lists.append(body[start:i + 1])
-    return lists
+def _is_partitioned(line: str) -> bool:
+    """Whether every window of a printed ``Window`` node names its partition: the definition then
+    starts with a plain expression, not with a sort order or the frame."""
+    starts = [part.split(",")[0] for part in line.split("windowspecdefinition(")[1:]]
+    return bool(starts) and not any(
+        " ASC" in start or " DESC" in start or start.startswith("specifiedwindowframe") for start in starts)
 
 
 def test_no_unpartitioned_window_over_fact_rows(spark, data_root):
@@ -71,7 +63,7 @@ def test_no_unpartitioned_window_over_fact_rows(spark, data_root):
         for i, line in enumerate(lines):
             if "Window [" not in line:
                 continue
-            partitioned = len(_window_lists(line)) == 3
+            partitioned = _is_partitioned(line)
             over_offsets = "__size" in line
             over_top_k = i + 1 < len(lines) and "TakeOrderedAndProject" in lines[i + 1]
             assert partitioned or over_offsets or over_top_k, (job.__name__, line)

@@ -51,15 +51,16 @@ def _folder(path: str, first: int, last: int) -> str:
     return f"{path}/batches-{first:012d}-{last:012d}"
 
 
-def current_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders of a sink that make up its present contents.
+def current_folders(spark: SparkSession, path: str, before: float = math.inf) -> list[str]:
+    """The folders of a sink that make up its present contents, or those of the batches up to
+    the one with the id ``before``, which must be the latest or the next one.
 
     Any others there have been merged into these. A running job deletes those that it wrote
     itself; what an earlier run left can be deleted at any time when nobody reads it.
     """
     storage = Storage(spark, path)
     whole = [name for name in storage.names(path) if storage.exists(f"{path}/{name}/_SUCCESS")]
-    return [_folder(path, *span) for span in _covering(whole)]
+    return [_folder(path, *span) for span in _covering(whole) if span[1] < before]
 
 
 class BatchSink:

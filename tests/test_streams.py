@@ -204,3 +204,47 @@ def test_clean_actions_keep_the_first_delivery(spark):
     assert sorted((r["click_product_id"], _plain(r["received_at"]), r["product_name"], r["area"]) for r in got) == [
         (10, naive(20), "kettle", "north"), (99, naive(1), None, None)]
     assert [r["line"] for r in read_sink(spark, f"{folder}/q").collect()] == ["broken"]
+
+
+def test_closed_windows_are_joined_once_and_open_ones_wait(spark):
+    folder = tempfile.mkdtemp(prefix="closed-")
+
+    def run():
+        sides = [word_streams.channel_words(feed(spark, folder), channel) for channel in "ab"]
+        word_streams.run_closed_window_join(*sides, f"{folder}/j", f"{folder}/c", delay="10 seconds"
+                                            ).awaitTermination()
+        return sorted((_plain(r["window_start"]), r["word"], r["left_n"], r["right_n"])
+                      for r in read_sink(spark, f"{folder}/j").collect())
+
+    land(spark, folder, "f0", [(0, "a", at(0), "x y x"), (1, "b", at(1), "x z"), (2, "a", at(8), "y")])
+    assert run() == []  # still open
+    # A late word still counts; both channels then move on past the delay.
+    land(spark, folder, "f1", [(3, "b", at(2), "x"), (4, "a", at(15), "q"), (5, "b", at(14), "q")])
+    assert run() == [(naive(0), "x", 2, 4)]
+    # Too late: the window was closed before.
+    land(spark, folder, "f2", [(6, "b", at(1), "x y"), (7, "a", at(40), ""), (8, "b", at(40), "")])
+    assert run() == [(naive(0), "x", 2, 4), (naive(12), "q", 1, 2)]
+
+
+def test_dense_counts_carry_on_and_take_late_lines(spark):
+    """Files in arrival order, each its own run; the result must equal counts over all lines."""
+    folder = tempfile.mkdtemp(prefix="dense-")
+    files = [[(0, "a", at(10), "x y"), (1, "b", at(99), "x")],
+             [(2, "a", at(19), "y z z"), (3, "a", at(1), "z x")],  # earlier first windows for x
+             [(4, "a", at(31), ""), (5, "a", at(11), "y")],        # windows opened by an empty line
+             [(6, "a", at(2), None), (7, "a", at(20), "x")]]
+    lines = []
+    for i, rows in enumerate(files):
+        land(spark, folder, f"f{i}", rows)
+        lines += [(int((r[2] - T0).total_seconds()), r[3]) for r in rows if r[1] == "a"]
+        word_streams.run_dense_sliding_counts(feed(spark, folder), f"{folder}/s", f"{folder}/c"
+                                              ).awaitTermination()
+        words = [(s, w) for s, line in lines for w in ([""] if line == "" else (line or "").split())]
+        last = max(s for s, _ in lines) // 3 * 3
+        expected = {}
+        for word in {w for _, w in words}:
+            sent = [s for s, w in words if w == word]
+            for start in range(min(sent) // 3 * 3 - 3, last + 1, 3):
+                expected[naive(start), naive(start + 6), word] = sum(start <= s < start + 6 for s in sent)
+        result = word_streams.dense_results(spark, f"{folder}/s")
+        assert counts(result, "window_start", "window_end", "word") == expected

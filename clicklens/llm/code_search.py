@@ -16,12 +16,17 @@ SEGMENTS, WIDTH = 4, 16
 
 
 def sign_code(vector: str) -> Column:
-    """A 64-bit code of the signs of a vector's first 64 numbers; missing ones count as not
-    positive."""
-    bits = F.transform(F.slice(vector, 1, 64), lambda x, i: F.when(
-        x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
-    return F.aggregate(bits, F.lit(0).cast("long"),
-                       lambda a, b: a.bitwiseOR(F.coalesce(b, F.lit(0).cast("long"))))
+    """A 64-bit code of the signs of a vector's numbers; missing ones count as 0, and 0 as not
+    positive. In a vector of more than 64 numbers each bit stands for the sum of every 64th."""
+    zero = F.lit(0).cast("long")
+    rows = F.transform(F.sequence(F.lit(0), F.floor((F.size(vector) - 1) / 64).cast("int")),
+                       lambda k: F.slice(vector, k * 64 + 1, F.lit(64)).cast("array<double>"))
+    folded = F.aggregate(rows, F.array().cast("array<double>"), lambda a, b: F.zip_with(
+        a, b, lambda x, y: F.coalesce(x, F.lit(0.0)) + F.coalesce(y, F.lit(0.0))))
+    bits = F.transform(folded, lambda x, i: F.when(
+        x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(zero))
+    code = F.aggregate(bits, zero, lambda a, b: a.bitwiseOR(b))
+    return F.when(F.col(vector).isNotNull(), code)
 
 
 def _segment(code: Column, number: int) -> Column:

@@ -122,7 +122,7 @@ def _logit(p: Column) -> Column:
 
 def classify(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
              host: str = "source", path: str = "lang", label: str = "quality",
-             least: float = 0.5) -> DataFrame:
+             least: float = 0.5, label_key: str | None = None) -> DataFrame:
     """Probability of good quality for every document, and ``kept`` where it is ``least``.
 
     A classifier of texts, fitted on the labels, gives each document's own evidence. Its
@@ -131,12 +131,15 @@ def classify(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     with few documents says little. The posterior of the path, without the document itself,
     replaces the overall prior in the document's odds.
 
+    The labels are found by ``label_key``, which is ``key`` unless given; so rows can be told
+    apart by a key of their own where ids repeat or are missing.
+
     Null hosts and paths are groups of their own. Null and empty texts are judged by their
     length, like short ones. Repeated rows come back as often as given, an empty table gives
     no rows, and without labels of both kinds everything is kept.
     """
     folder = job_folder(docs.sparkSession, "quality-classifier")
-    model = train(docs, labels, key, text, label)
+    model = train(docs, labels, label_key or key, text, label)
     scored = text_evidence(docs, model, [key, host, path], text)
     scored = save(scored.select(F.col(key).alias("key"), F.col(host).alias("host"),
                                 F.col(path).alias("path"), "log_odds",

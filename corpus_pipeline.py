@@ -21,19 +21,31 @@ from clicklens.session import job_folder
 from clicklens.sources.tables import read_table
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` and ``_row_key``, which tells rows apart that have no ``doc_id`` or share one.
+    Only rows that are judged alike, as all their judged columns are equal, share a key."""
+    judged = F.xxhash64("text", F.isnull("source"), "source", F.isnull("lang"), "lang")
+    return docs.withColumn("_row_key", F.struct("doc_id", judged.alias("judged")))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` isn't rejected; one without an id always stays."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose ``_row_key`` isn't rejected."""
+    out = rejected.select(F.col("_row_key.doc_id").alias("_out_id"), F.col("_row_key.judged").alias("_out")).distinct()
+    return (docs.join(out, F.col("_row_key.doc_id").eqNullSafe(F.col("_out_id"))
+                      & (F.col("_row_key.judged") == F.col("_out")), "left_anti").drop("_row_key"))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out what the quality classifier rejects."""
-    return _without(docs, classify(docs, read_table(spark, tables_dir, "labels")).where("NOT kept"))
+    docs = _with_row_key(docs)
+    judged = classify(docs, read_table(spark, tables_dir, "labels"), key="_row_key", label_key="doc_id")
+    return _without(docs, judged.where("NOT kept"))
 
 
 def well_worded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out what fails the wording rules or the perplexity band of its language."""
-    return _without(docs, judge_quality(docs).where("NOT kept"))
+    docs = _with_row_key(docs)
+    return _without(docs, judge_quality(docs, key="_row_key").where("NOT kept"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

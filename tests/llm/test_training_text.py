@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clicklens.llm import (archives, code_search, language_model, mixing, near_duplicates, packing,
                            quality_classifier, quality_rules, tokens, url_filter)
 from clicklens.llm.components import components
-from corpus_pipeline import STAGES, distinct_documents
+from corpus_pipeline import STAGES, distinct_documents, well_worded_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BASE = " ".join(f"word{i}" for i in range(100))
@@ -278,6 +278,29 @@ def test_rows_with_repeated_or_missing_ids_lose_only_copies(spark):
     assert got.count() == 3
 
 
+def test_quality_stages_judge_rows_not_ids(spark):
+    """Made-up texts: good and bad ones share an id or have none."""
+    good = [" ".join(f"word{(i * k) % 97}" for k in range(1, 80)) for i in range(1, 41)]
+    rows = [(None if i % 2 else 7, text, "en", "s") for i, text in enumerate(good)]
+    rows += [(7, "too short", "en", "s"), (None, "short as well", "en", None), (None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    left = well_worded_documents(spark, docs.withColumn("_extra", F.lit(1)), "")
+    assert left.columns == [*docs.columns, "_extra"]
+    assert sorted(r["text"] for r in left.collect()) == sorted(good)
+
+
+def test_sign_codes_take_whole_vectors(spark):
+    rng = np.random.default_rng(5)
+    vectors = [rng.normal(size=n).tolist() for n in (64, 3, 65, 200, 128)] + [[], [None, 1.0, 0.0, -2.0]]
+    got = spark.createDataFrame([(i, v) for i, v in enumerate([*vectors, None])], "id long, v array<double>"
+                                ).select("id", code_search.sign_code("v").alias("code")).collect()
+    codes = {r["id"]: r["code"] for r in got}
+    assert codes.pop(len(vectors)) is None
+    for i, vector in enumerate(vectors):
+        bits = [sum(x or 0.0 for x in vector[j::64]) > 0 for j in range(64)]
+        assert codes[i] & (2**64 - 1) == sum(1 << j for j, bit in enumerate(bits) if bit)
+
+
 def test_stages_take_odd_and_empty_tables(spark, docs, labels, tmp_path):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     table = docs.select("doc_id", "text", "lang", "source").withColumn("n_chars", F.length("text").cast("long"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructField
@@ -17,11 +18,23 @@ from clicklens.llm.words import Words, mix, slices, sums, text_bytes
 from clicklens.session import job_folder
 from clicklens.sources.tables import read_table
 
-END = np.uint64(0x656E64)
+#: A gram is a number below 2**42 for a pair of listed words, and a 60-bit hash with a bit on
+#: top for any other pair or a single word.
+PLACE_BITS, PAIR_BITS, HASH_BITS = 21, 42, 60
+HASHED, PAIRS = 1 << HASH_BITS, 1 << PAIR_BITS
+END = HASHED | 0x656E64
 COUNTS = ["kept", "deleted", "asked"]
 BUCKETS = 64
 #: A map of 2**27 bits, in as many parts as there are groups of counts.
 MAP_BITS, PARTS = 27, 12
+#: What a pair adds to a score is kept in steps of 2**-17, in the bits below its number.
+GAIN_BITS, GAIN_STEPS = 21, 1 << 17
+_FACTORS = 0x9E3779B97F5, 0xBF58476D1CD
+_INVERSES = [pow(factor, -1, PAIRS) for factor in _FACTORS]
+
+
+def _hashed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64) | HASHED
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -31,7 +44,7 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         words = Words(data, starts, lower=True)
         offsets = words.offsets + np.arange(end - first + 1)
         hashes = np.full(offsets[-1], END)
-        hashes[np.arange(len(words)) + words.texts()] = words.hashes
+        hashes[np.arange(len(words)) + words.texts()] = _hashed(words.hashes)
         yield first, end, hashes, offsets
 
 
@@ -43,48 +56,111 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[place] == wanted, place, -1)
 
 
+def _scramble(codes: np.ndarray, factors: Sequence[int]) -> np.ndarray:
+    """A bijection of the numbers below 2**42; with the inverse factors in reverse, its inverse."""
+    out = (codes.view(np.uint64) * np.uint64(factors[0])) & np.uint64(PAIRS - 1)
+    out ^= out >> np.uint64(PLACE_BITS)
+    return ((out * np.uint64(factors[1])) & np.uint64(PAIRS - 1)).view(np.int64)
+
+
+def _places(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of both words of each pair of listed words."""
+    codes = _scramble(pairs, _INVERSES[::-1])
+    return codes >> PLACE_BITS, codes & ((1 << PLACE_BITS) - 1)
+
+
 def _pairs(words: np.ndarray, hashes: np.ndarray, offsets: np.ndarray
-           ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places in ``words`` of each token and of the one before it, and a code for both: their
-    places, or a negative hash where one is missing. The start of a text is the last place."""
+           ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places in ``words`` of each token and of the one before it, the hash of that one, and the
+    gram of both. The start of a text is the last place."""
     after, left = _find(words, hashes), np.concatenate([[END], hashes[:-1]])
     first = np.concatenate([[len(words)], after[:-1]])
     first[offsets[:-1]], left[offsets[:-1]] = len(words), END
-    code, odd = (first << 32) | after, np.flatnonzero((first < 0) | (after < 0))
-    code[odd] = (mix(mix(left[odd]) + hashes[odd]) | np.uint64(1 << 63)).view(np.int64)
-    return first, after, code
+    gram = _scramble((first << PLACE_BITS) | after, _FACTORS)
+    odd = np.flatnonzero((first < 0) | (after < 0))
+    gram[odd] = _hashed(mix(mix(left[odd].view(np.uint64)) + hashes[odd].view(np.uint64)))
+    return first, after, left, gram
+
+
+def _gains(frequent: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``pairs`` are in the sorted table ``frequent``, and what these add."""
+    if not len(frequent):
+        return np.zeros(len(pairs), bool), np.zeros(0)
+    entry = frequent[np.minimum(np.searchsorted(frequent, pairs << GAIN_BITS), len(frequent) - 1)]
+    found = entry >> GAIN_BITS == pairs
+    return found, (entry[found] & ((1 << GAIN_BITS) - 1)) / GAIN_STEPS
+
 
+def _bit(pairs: np.ndarray) -> np.ndarray:
+    """The bit of each pair in the map of pairs to look up."""
+    return pairs >> (PAIR_BITS - MAP_BITS)
 
-def _place(grams: np.ndarray) -> np.ndarray:
-    """The bit of each gram in the map of pairs to look up."""
-    return (mix(grams.view(np.uint64)) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
 
+def _pack(tagged: np.ndarray) -> pa.RecordBatch:
+    """Distinct numbers and how often each comes, as one row per ``group`` of grams.
 
-def _count(docs: DataFrame, grams: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    A row holds the steps from number to number, and the counts, byte by byte: most of the
+    upper bytes are 0, so that little is left of them in a compressed shuffle.
+    """
+    tagged.sort()
+    new = np.flatnonzero(np.diff(tagged, prepend=-1))
+    n, tagged = np.diff(new, append=len(tagged)).astype(np.int32), tagged[new]
+    del new
+    part = np.arange(1 << PARTS)
+    bounds = np.concatenate([part << (PAIR_BITS - PARTS), HASHED + (part << (HASH_BITS - PARTS))]) << 2
+    starts = np.append(np.searchsorted(tagged, bounds), len(tagged))
+    groups, rows = np.flatnonzero(np.diff(starts)), []
+    for a, b in zip(starts[groups].tolist(), starts[groups + 1].tolist()):
+        steps = np.diff(tagged[a:b], prepend=0)
+        rows.append(steps.view(np.uint8).reshape(-1, 8).T.tobytes() + n[a:b].view(np.uint8).reshape(-1, 4).T.tobytes())
+    return pa.RecordBatch.from_pydict({"group": groups.astype(np.int32), "grams": pa.array(rows, pa.binary())})
+
+
+def _merge(rows: list[bytes], again: bool) -> pa.RecordBatch:
+    """The counts of all grams in packed ``rows``."""
+    parts = [np.frombuffer(row, np.uint8).reshape(12, -1) for row in rows]
+    tagged = np.concatenate([np.cumsum(np.ascontiguousarray(part[:8].T).view(np.int64).ravel()) for part in parts])
+    n = np.ascontiguousarray(np.concatenate([part[8:] for part in parts], axis=1).T).view(np.int32).ravel()
+    order = np.argsort(tagged)
+    tagged, n = tagged[order], n[order].astype(np.int64)
+    gram, part = tagged >> 2, tagged & 3
+    new = np.flatnonzero(np.diff(gram, prepend=-1))
+    kept, deleted, asked = (np.add.reduceat(np.where(part == k, n, 0), new) for k in range(len(COUNTS)))
+    gram = gram[new]
+    if again:
+        wanted = np.flatnonzero(kept + deleted + (asked > 0) * (kept + deleted > 0) > 1)
+        gram, kept, deleted, asked = gram[wanted], kept[wanted], deleted[wanted], asked[wanted]
+    return pa.RecordBatch.from_pydict({"gram": gram, "kept": kept, "deleted": deleted, "asked": asked})
+
+
+def _count(docs: DataFrame, grams: Callable[[np.ndarray, np.ndarray], np.ndarray], again: bool = False
+           ) -> DataFrame:
     """``gram`` with its counts in the ``kept``, ``deleted`` and ``asked`` texts, which have
-    ``part`` 0, 1 and 2. Grams that lie together in the map are in one ``group``."""
+    ``part`` 0, 1 and 2; with ``again`` only those that come a second time after they were seen
+    in a kept or deleted text. Pairs that lie together in the map are counted by one task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = batch.column("part").to_numpy()
-            found = [[np.zeros(0, np.int64)] for _ in COUNTS]
-            for first, end, hashes, offsets in _tokens(batch.column("text")):
-                part = np.repeat(parts[first:end], np.diff(offsets))
-                codes = grams(hashes, offsets).view(np.int64)
-                for k, own in enumerate(found):
-                    own.append(codes[part == k])
-            for k, own in enumerate(found):
-                codes = np.sort(np.concatenate(own))
-                new = np.flatnonzero(np.diff(codes, prepend=-1 if not len(codes) else codes[0] - 1))
-                # One number for the count and its part: this is the largest shuffle of the job.
-                yield pa.RecordBatch.from_pydict(
-                    {"group": (_place(codes[new]) >> (MAP_BITS - PARTS)).astype(np.int32), "gram": codes[new],
-                     "n": np.diff(new, append=len(codes)) * 4 + k})
-
-    n = F.shiftright(F.col("n"), 2)
-    return (docs.mapInArrow(run, "group int, gram long, n long").repartition("group").groupBy("group", "gram")
-            .agg(*(F.sum(F.when(F.col("n").bitwiseAND(F.lit(3)) == k, n).otherwise(0)).alias(name)
-                   for k, name in enumerate(COUNTS))))
+            found = [(grams(hashes, offsets) << 2) | np.repeat(parts[first:end], np.diff(offsets))
+                     for first, end, hashes, offsets in _tokens(batch.column("text"))]
+            if found:
+                yield _pack(np.concatenate(found))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size, last = [], 0, None
+        for batch in batches:
+            for group, row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if group != last and size > 4 << 20:  # whole groups, several at a time
+                    yield _merge(rows, again)
+                    rows, size = [], 0
+                rows.append(row)
+                size, last = size + len(row), group
+        if rows:
+            yield _merge(rows, again)
+
+    return (docs.mapInArrow(run, "group int, grams binary").repartition("group").sortWithinPartitions("group")
+            .mapInArrow(add_up, "gram long, kept long, deleted long, asked long"))
 
 
 def _rounded(count: Column) -> Column:
@@ -93,19 +169,22 @@ def _rounded(count: Column) -> Column:
     return F.when(count > 999, F.floor(count / unit) * unit).otherwise(count).cast("long")
 
 
-def most_frequent(counts: DataFrame, most: int, *columns: Column | str) -> tuple[pa.Table, int]:
-    """The ``columns`` of the grams seen at least twice, or more often where over ``most`` are, by
-    rising ``gram``; and the least count that was asked for."""
+def _digits(count: Column) -> Column:
+    """Binary digits of a count, none for 0."""
+    return F.when(count > 0, F.length(F.bin(count))).otherwise(0)
+
+
+def least_count(counts: DataFrame, most: int) -> int:
+    """The least count, 2 or more, that at most ``most`` grams reach."""
     total = F.col("kept") + F.col("deleted")
     by_count = (counts.groupBy(_rounded(total).alias("total")).agg(F.count("*").alias("n"))
                 .where("total > 1").orderBy(F.desc("total")).toArrow())
     totals, n = by_count["total"].to_numpy(), by_count["n"].to_numpy()
     fits = int(np.searchsorted(np.cumsum(n), most, "right"))
     if fits == len(totals):
-        least = 2
-    else:  # none at all if too many share the highest count, which was rounded
-        least = int(totals[fits - 1]) if fits else 2 * int(totals[0])
-    return counts.where(total >= least).select("gram", *columns).toArrow().sort_by("gram"), least
+        return 2
+    # None at all if too many share the highest count, which was rounded.
+    return int(totals[fits - 1]) if fits else 2 * int(totals[0])
 
 
 def learn_weights(likely: np.ndarray, lower: np.ndarray, seen: np.ndarray, bucket: np.ndarray,
@@ -127,12 +206,10 @@ def learn_weights(likely: np.ndarray, lower: np.ndarray, seen: np.ndarray, bucke
 
 @dataclass
 class Model:
-    """Counts and log10 weights of the frequent words and word pairs, in sorted arrays.
+    """Counts of the frequent words, in sorted arrays, and the weights of both orders.
 
-    ``odds`` is what one sighting of a pair adds after each word, relative to the rest;
-    ``weight`` is that of pairs by the binary digits of the first word's count. ``listed`` is a
-    map of the pairs that the model lacks but a table has: no other has its bit set, but for
-    chance.
+    ``weight`` is that of pairs by the binary digits of the first word's count. Whatever else
+    follows from the counts is worked out where it is used.
     """
 
     tokens: int
@@ -140,39 +217,48 @@ class Model:
     single: float
     words: np.ndarray
     count: np.ndarray
-    left: np.ndarray
-    pairs: np.ndarray
-    gain: np.ndarray
-    odds: np.ndarray
-    weight: np.ndarray
     texts: int
-    listed: np.ndarray
+    weight: np.ndarray
 
-    def word_score(self, count: np.ndarray) -> np.ndarray:
-        return np.log10(self.single * count / max(self.tokens, 1)
-                        + (1 - self.single) / (self.distinct + 1))
+    @cached_property
+    def total(self) -> np.ndarray:
+        """Counts of all places, with the start of a text last."""
+        return np.append(self.count, self.texts)
 
-    def pair_gain(self, code: np.ndarray, n: np.ndarray) -> np.ndarray:
+    @cached_property
+    def own(self) -> np.ndarray:
+        """The weight of pairs after each word."""
+        return self.weight[np.frexp(self.total.astype(float))[1]]
+
+    @cached_property
+    def odds(self) -> np.ndarray:
+        """What one sighting of a pair adds after each word, relative to the rest."""
+        return self.own / (1 - self.own) / np.maximum(self.total, 1)
+
+    def word_chance(self, count: np.ndarray) -> np.ndarray:
+        return self.single * count / max(self.tokens, 1) + (1 - self.single) / (self.distinct + 1)
+
+    def pair_gain(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
         """What ``n`` sightings of a pair add to the log10 probability of its second word."""
-        total = np.append(self.count, self.texts)
-        odds = self.odds[code >> 32] / 10 ** self.word_score(total[code & 0xFFFFFFFF])
-        return np.log10(1 + odds * n)
+        first, after = _places(pairs)
+        return np.log10(1 + self.odds[first] / self.word_chance(self.total[after]) * n)
 
     def base_score(self, count: np.ndarray) -> np.ndarray:
         return np.log10((count + 1) / (self.tokens + self.distinct + 1))
 
 
-def fit(docs: DataFrame, folder: str, most_words: int, most_pairs: int
-        ) -> tuple[Model, DataFrame, DataFrame]:
-    """The model of ``docs`` (``text`` and ``part``, see ``_count``), and the counts of words and
-    pairs that it lacks.
+def fit(docs: DataFrame, folder: str, most_words: int) -> tuple[Model, DataFrame, DataFrame]:
+    """The model of ``docs`` (``text`` and ``part``, see ``_count``), the counts of the words that
+    it lacks, and those of all pairs.
 
     A pair seen once is only in the table if an asked text has it too: where it was seen, its
     count is known without a look-up.
     """
+    context = docs.sparkSession.sparkContext
     vocabulary = save(_count(docs.where("part < 2"), lambda hashes, _: hashes), folder, "words")
-    frequent, least = most_frequent(vocabulary, most_words, "kept", "deleted")
-    texts = docs.agg(F.count_if(F.col("part") == 1), F.count_if(F.col("part") == 0)).first()
+    seen_n = F.col("kept") + F.col("deleted")
+    least = least_count(vocabulary, min(most_words, (1 << PLACE_BITS) - 1))
+    texts = docs.agg(F.count_if(F.col("part") == 0), F.count_if(F.col("part") == 1)).first()
     size = vocabulary.agg(F.sum("kept"), F.sum("deleted"), F.count("*"), F.count_if(F.col("kept") > 0)).first()
     kept, deleted, distinct, distinct_kept = (value or 0 for value in size)
 
@@ -184,51 +270,63 @@ def fit(docs: DataFrame, folder: str, most_words: int, most_pairs: int
         seen["n"].to_numpy(), np.zeros(len(seen), int), np.array([deleted]))[0])
 
     # 2. pairs over single words, by how often the first word of the pair is seen
-    words = frequent["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    words = words[order]
-    by_part = np.stack([frequent["kept"].to_numpy()[order], frequent["deleted"].to_numpy()[order]])
-    seen_n = F.col("kept") + F.col("deleted")
-    counted = save(_count(docs, lambda *tokens: _pairs(words, *tokens)[2])
-                   .where((seen_n > 1) | ((seen_n == 1) & (F.col("asked") > 0))), folder, "pairs")
-    context = np.concatenate([by_part, [[texts[1]], [texts[0]]]], axis=1)
-    total = context.sum(0)
-    bucket = np.frexp(context[0].astype(float))[1]
-    lower = single * by_part[0] / max(kept, 1) + (1 - single) / (distinct_kept + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((context[0], bucket, lower))
+    frequent = vocabulary.where(seen_n >= least).select("gram", "kept", seen_n.alias("n")).toArrow()
+    order = np.argsort(frequent["gram"].to_numpy())
+    words, in_kept, total = (frequent[name].to_numpy()[order] for name in ("gram", "kept", "n"))
+    del frequent, order
+    shared = context.broadcast((words, np.append(in_kept, texts[0])))
+    counted = save(_count(docs, lambda *tokens: _pairs(shared.value[0], *tokens)[3], again=True), folder, "pairs")
 
     def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, bucket, lower = shared.value
+        count = shared.value[1]
+        lower = single * count / max(kept, 1) + (1 - single) / (distinct_kept + 1)
         for batch in batches:
-            code, n, seen = (column.to_numpy() for column in batch.columns)
-            first, after = code >> 32, code & 0xFFFFFFFF
+            pairs, n, seen = (column.to_numpy() for column in batch.columns)
+            first, after = _places(pairs)
             ratio = np.round(1000 * np.log10(n / count[first] / lower[after])).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"bucket": bucket[first].astype(np.int64),
+            yield pa.RecordBatch.from_pydict({"bucket": np.frexp(count[first].astype(float))[1].astype(np.int64),
                                               "ratio": ratio, "seen": seen})
 
-    seen = (counted.where("gram >= 0 AND kept > 0 AND deleted > 0").select("gram", "kept", "deleted")
-            .mapInArrow(ratios, "bucket long, ratio long, seen long")
-            .groupBy("bucket", "ratio").agg(F.sum("seen").alias("seen")).toArrow())
+    both = counted.where("kept > 0 AND deleted > 0").select("gram", "kept", "deleted")
+    learned = both.where(F.col("gram") < PAIRS).mapInArrow(ratios, "bucket long, ratio long, seen long")
+    if least > 2:  # else no pair that comes twice has a word outside the model
+        lower = F.col("m_after") * (single / max(kept, 1)) + (1 - single) / (distinct_kept + 1)
+        count = [vocabulary.select(F.col("gram").alias(name), F.col("kept").alias(f"m_{name}"))
+                 for name in ("first", "after")]
+        learned = learned.unionByName(
+            _odd_words(docs.where("part = 1").select("text"), shared).join(both, "gram").dropDuplicates(["gram"])
+            .withColumn("start", F.col("first") == END)
+            .join(count[0], "first").join(count[1], "after")
+            .withColumn("m_first", F.when(F.col("start"), texts[0]).otherwise(F.col("m_first")))
+            .select(_digits(F.col("m_first")).cast("long").alias("bucket"),
+                    F.round(1000 * F.log10(F.col("kept") / F.col("m_first") / lower)).cast("long").alias("ratio"),
+                    F.col("deleted").alias("seen")))
+    seen = learned.groupBy("bucket", "ratio").agg(F.sum("seen").alias("seen")).toArrow()
     # Nothing follows the end of a text.
-    events = np.bincount(bucket, np.append(np.where(words == END, 0, context[1][:-1]), texts[0]), BUCKETS)
+    after = (vocabulary.where(F.col("gram") != END).groupBy(_digits(F.col("kept")).alias("bucket"))
+             .agg(F.sum("deleted").alias("n")).toArrow())
+    events = np.bincount(np.append(after["bucket"].to_numpy(), texts[0].bit_length()),
+                         np.append(after["n"].to_numpy(), texts[1]), BUCKETS)
     weight = learn_weights(10 ** (seen["ratio"].to_numpy() / 1000), np.ones(len(seen)),
                            seen["seen"].to_numpy(), seen["bucket"].to_numpy(), events)
     learned = np.flatnonzero(events)
     if len(learned):
         weight = np.interp(np.arange(BUCKETS), learned, weight[learned])
+    return (Model(kept + deleted, distinct, single, words, total, sum(texts), weight),
+            vocabulary.where(seen_n < least), counted)
+
+
+def _odd_words(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """Both words of every pair with a word outside the model."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, hashes, offsets in _tokens(batch.column(0)):
+                _, _, left, gram = _pairs(shared.value[0], hashes, offsets)
+                odd = np.flatnonzero(gram >= PAIRS)
+                yield pa.RecordBatch.from_pydict({"gram": gram[odd], "first": left[odd], "after": hashes[odd]})
 
-    pairs, least_pairs = most_frequent(counted.where("gram >= 0"), most_pairs, seen_n.cast("int").alias("n"))
-    code = pairs["gram"].to_numpy()
-    own = weight[np.frexp(total.astype(float))[1]]
-    others = counted.where((F.col("gram") < 0) | (seen_n < least_pairs))
-    model = Model(kept + deleted, distinct, single, words, total[:-1], np.log10(1 - own), code,
-                  np.zeros(0), own / (1 - own) / np.maximum(total, 1), weight, int(total[-1]), _map_of(others))
-    # In parts, which keeps the driver's working arrays small.
-    counts = pairs["n"].to_numpy()
-    model.gain = np.concatenate([np.zeros(0, np.float32), *(
-        model.pair_gain(code[i:i + (1 << 18)], counts[i:i + (1 << 18)]).astype(np.float32)
-        for i in range(0, len(code), 1 << 18))])
-    return model, vocabulary.where(F.col("kept") + F.col("deleted") < least), others
+    return docs.mapInArrow(run, "gram long, first long, after long")
 
 
 def _map_of(pairs: DataFrame) -> np.ndarray:
@@ -238,7 +336,7 @@ def _map_of(pairs: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.unique(np.concatenate(
-            [np.zeros(0, np.int64), *(_place(batch.column(0).to_numpy()) for batch in batches)]))
+            [np.zeros(0, np.int64), *(_bit(batch.column(0).to_numpy()) for batch in batches)]))
         groups, first = np.unique(places >> (MAP_BITS - PARTS), return_index=True)
         parts = []
         for own in np.split(places & (size - 1), first[1:]) if len(places) else []:
@@ -248,9 +346,10 @@ def _map_of(pairs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"group": pa.array(groups, pa.int32()), "bits": pa.array(parts, pa.binary())})
 
     out = np.zeros((1 << PARTS, size // 8), np.uint8)
-    found = pairs.where("gram >= 0").select("gram").mapInArrow(run, "group int, bits binary").toArrow()
-    for group, bits in zip(found["group"].to_pylist(), found["bits"].to_pylist()):
-        out[group] |= np.frombuffer(bits, np.uint8)
+    found = pairs.where(F.col("gram") < PAIRS).select("gram").mapInArrow(run, "group int, bits binary").toArrow()
+    for batch in found.to_batches():
+        for group, bits in zip(batch.column(0).to_pylist(), batch.column(1)):
+            out[group] |= np.frombuffer(bits.as_buffer(), np.uint8)
     return out.ravel()
 
 
@@ -268,7 +367,7 @@ def _odd_pairs(scored: DataFrame, words: DataFrame, model: Model) -> DataFrame:
     before = F.greatest("n_first", F.coalesce("m_first", zero))
     count = F.greatest("n_after", F.coalesce("m_after", zero))
     weights = F.array(*(F.lit(float(w)) for w in model.weight))
-    weight = F.when(before > 0, F.element_at(weights, F.length(F.bin(before)) + 1)).otherwise(0.0)
+    weight = F.when(before > 0, F.element_at(weights, _digits(before) + 1)).otherwise(0.0)
     single = (count * (model.single / max(model.tokens, 1)) + (1 - model.single) / (model.distinct + 1))
     base = F.log10((count + 1) / F.lit(float(model.tokens + model.distinct + 1)))
     return (scored.select("row", "held_out", F.inline("odd")).join(first, "first", "left").join(after, "after", "left")
@@ -300,8 +399,30 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     docs = docs.select(F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text).alias("text"), deleted.alias("deleted"))
     part = F.when(F.col("held_out"), 2).when(F.col("deleted"), 1).otherwise(0)
-    model, words, pairs = fit(docs.select("text", part.alias("part")), folder, most_words, most_pairs)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model, words, counted = fit(docs.select("text", part.alias("part")), folder, most_words)
+    context, n = docs.sparkSession.sparkContext, F.col("kept") + F.col("deleted")
+    shared = context.broadcast(model)
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            pairs, n = (column.to_numpy() for column in batch.columns)
+            whole = known.pair_gain(pairs, n)
+            yield pa.RecordBatch.from_pydict({"gram": pairs, "whole": whole.astype(np.float32),
+                                              "further": (whole - known.pair_gain(pairs, 1)).astype(np.float32)})
+
+    least = least_count(counted.where(F.col("gram") < PAIRS), most_pairs)
+    listed = (F.col("gram") < PAIRS) & (n >= least)
+    pairs = counted.where(~listed)
+    frequent, added = (
+        found.select("gram", n.alias("n")).mapInArrow(gains, "gram long, whole float, further float")
+        for found in (counted.where(listed), pairs.where(F.col("gram") < PAIRS)))
+    steps = F.least(F.round(F.col("whole") * GAIN_STEPS), F.lit((1 << GAIN_BITS) - 1)).cast("long")
+    frequent = np.sort(frequent.select((F.shiftleft("gram", GAIN_BITS) + steps).alias("entry")).toArrow()["entry"])
+    # Tasks hold the frequent pairs, and a map of the rest: no pair outside the table has its bit
+    # set, but for chance.
+    tables = context.broadcast((frequent, _map_of(pairs)))
+    del frequent
     schema = docs.select("key").schema.add(StructField("held_out", BooleanType()))
     for column in ("row", "n_tokens", "n_known"):
         schema = schema.add(column, "long")
@@ -313,25 +434,26 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, row = shared.value, TaskContext.get().partitionId() << 36
-        base, single = known.base_score(known.count), known.word_score(known.count)
-        total = np.append(known.count, known.texts)
+        base, single = known.base_score(known.count), np.log10(known.word_chance(known.count))
+        left, total = np.log10(1 - known.own), known.total
+        frequent, listed = tables.value
         for batch in batches:
             training = ~np.asarray(batch.column("held_out").to_numpy(zero_copy_only=False), bool)
             for first, end, hashes, offsets in _tokens(batch.column("text")):
-                before, place, code = _pairs(known.words, hashes, offsets)
-                here, both, odd = place >= 0, np.flatnonzero(code >= 0), np.flatnonzero(code < 0)
+                before, place, previous, code = _pairs(known.words, hashes, offsets)
+                here, both, odd = place >= 0, np.flatnonzero(code < PAIRS), np.flatnonzero(code >= PAIRS)
                 score, plain = np.zeros(len(hashes)), np.zeros(len(hashes))
                 plain[here] = base[place[here]]
-                score[both] = known.left[before[both]] + single[place[both]]
-                pair = _find(known.pairs, code[both])
-                score[both[pair >= 0]] += known.gain[pair[pair >= 0]]
+                score[both] = left[before[both]] + single[place[both]]
+                found, gain = _gains(frequent, code[both])
+                score[both[found]] += gain
                 # Others count as seen once in a training text, which is where they are seen,
                 # and as new in a held-out one; the table of pairs has what is to be added.
-                rest = both[pair < 0]
+                rest = both[~found]
                 once = rest[np.repeat(training[first:end], np.diff(offsets))[rest]]
                 score[once] += known.pair_gain(code[once], 1)
-                bit = _place(code[rest])
-                rest = rest[(known.listed[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0]
+                bit = _bit(code[rest])
+                rest = rest[(listed[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0]
                 rare, new = before[odd] < 0, place[odd] < 0
                 yield pa.RecordBatch.from_arrays([
                     batch.column("key").slice(first, end - first),
@@ -341,30 +463,20 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
                     pa.array(sums(score, offsets)),
                     _lists(rest, offsets, pa.array(code[rest])),
                     _lists(odd, offsets, pa.StructArray.from_arrays(
-                        [code[odd], np.where(rare, hashes[odd - 1].view(np.int64), code[odd]),
-                         np.where(new, hashes[odd].view(np.int64), code[odd]),
+                        [code[odd], np.where(rare, previous[odd], code[odd]), np.where(new, hashes[odd], code[odd]),
                          np.where(rare, 0, total[before[odd]]), np.where(new, 0, total[place[odd]])],
                         names=["gram", "first", "after", "n_first", "n_after"]))],
                     names=schema.names)
                 row += end - first
 
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in batches:
-            code, n = (column.to_numpy() for column in batch.columns)
-            whole = known.pair_gain(code, n)
-            yield pa.RecordBatch.from_pydict({"gram": code, "whole": whole.astype(np.float32),
-                                              "further": (whole - known.pair_gain(code, 1)).astype(np.float32)})
-
     scored = save(docs.select("key", "held_out", "text").mapInArrow(run, schema), folder, "scored")
-    n, zero = (F.col("kept") + F.col("deleted")).alias("n"), F.lit(0.0)
-    added = pairs.where("gram >= 0").select("gram", n).mapInArrow(gains, "gram long, whole float, further float")
+    n, zero = n.alias("n"), F.lit(0.0)
     seen = F.coalesce("n", F.when(F.col("held_out"), 0).otherwise(1))
     more = (scored.select("row", "held_out", F.explode("pairs").alias("gram")).join(added, "gram")
             .select("row", zero.alias("known"), zero.alias("base"),
                     F.when(F.col("held_out"), F.col("whole")).otherwise(F.col("further")).cast("double").alias("score"))
             .unionByName(_odd_pairs(scored, words.select("gram", n), model)
-                         .join(pairs.where("gram < 0").select("gram", n), "gram", "left")
+                         .join(pairs.where(F.col("gram") >= PAIRS).select("gram", n), "gram", "left")
                          .select("row", "known", "base", (F.col("rest") + F.log10(1 + F.col("odds") * seen)).alias("score")))
             .groupBy("row").agg(F.sum("known").cast("long").alias("more_known"), F.sum("base").alias("more_base"),
                                 F.sum("score").alias("more_score")))

@@ -55,8 +55,9 @@ def expected(texts, held_out, deleted):
     return scores
 
 
-# With words outside the model, weights are learned on the pairs of the others, and differ a little.
-@pytest.mark.parametrize("most,near", [({}, 2e-3), ({"most_pairs": 5}, 2e-3), ({"most_words": 30, "most_pairs": 3}, 3e-2)])
+# Weights are learned on all pairs, those with words outside the model included.
+@pytest.mark.parametrize("most,near", [({}, 2e-3), ({"most_pairs": 5}, 2e-3), ({"most_words": 30, "most_pairs": 3}, 2e-3),
+                                       ({"most_words": 6, "most_pairs": 3}, 2e-3), ({"most_words": 0}, 2e-3)])
 def test_scores_equal_a_model_built_token_by_token(spark, most, near):
     rng = np.random.default_rng(6)
     texts = [" ".join(f"w{min(int(rng.exponential(6)), 30)}" for _ in range(rng.integers(0, 25))) for _ in range(300)]

@@ -212,6 +212,15 @@ def incremental_action_load(raw: DataFrame, target: str, quarantine: str, ledger
 
 # Jobs over a dataset folder ------------------------------------------------------------
 
+#: One task writes a file, so files hold about this many log lines at most.
+LINES_PER_FILE = 1_000_000
+
+
+def file_count(raw: DataFrame, least: int, lines_per_file: int = LINES_PER_FILE) -> int:
+    """Files to write for a log: ``least``, or more where these would get too large."""
+    return max(least, math.ceil(raw.count() / lines_per_file))
+
+
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "visit_log")
 
@@ -259,7 +268,8 @@ def write_actions_by_time_range_job(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path)
 
 
-def resize_action_files_job(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+def resize_action_files_job(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
+    n = n or file_count(_raw(spark, tables_dir), 3)
     path = resize_action_files(load_actions(spark, tables_dir),
                                job_folder(spark, "resized_actions"), n)
     return spark.read.parquet(path)

@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from clicklens.plans import ingest
 from clicklens.plans.ingest import incremental_action_load, number_actions, sample_actions
 from clicklens.plans.people import write_people_by_age_parity
 from clicklens.sources.actions import user_actions
@@ -171,3 +172,9 @@ def test_side_totals_are_counted_once(spark, data_root):
         F.sum("clicks").alias("clicks"), F.sum("orders").alias("orders"),
         F.sum("pays").alias("pays")).first().asDict()
     assert totals == sums
+
+
+def test_large_logs_are_written_as_more_files(spark):
+    log = spark.range(45)
+    assert ingest.file_count(log, 3, lines_per_file=10) == 5
+    assert ingest.file_count(log, 3) == 3

@@ -262,7 +262,8 @@ def write_actions_by_city_hash_job(spark: SparkSession, tables_dir: str, n: int
 
 
 def write_actions_by_time_range_job(spark: SparkSession, tables_dir: str,
-                                    n: int = 6) -> DataFrame:
+                                    n: int | None = None) -> DataFrame:
+    n = n or file_count(_raw(spark, tables_dir), 6)
     path = write_actions_by_time_range(load_actions(spark, tables_dir),
                                        job_folder(spark, "actions_by_time_range"), n)
     return spark.read.parquet(path)

@@ -255,7 +255,8 @@ def export_action_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def write_actions_by_city_hash_job(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
+def write_actions_by_city_hash_job(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
+    n = n or file_count(_raw(spark, tables_dir), 4)
     path = write_actions_by_city_hash(load_actions(spark, tables_dir),
                                       job_folder(spark, "actions_by_city_hash"), n)
     return spark.read.parquet(path)

@@ -27,8 +27,6 @@ COUNTS = ["kept", "deleted", "asked"]
 BUCKETS = 64
 #: A map of 2**27 bits, in as many parts as there are groups of counts.
 MAP_BITS, PARTS = 27, 12
-#: What a pair adds to a score is kept in steps of 2**-17, in the bits below its number.
-GAIN_BITS, GAIN_STEPS = 21, 1 << 17
 _FACTORS = 0x9E3779B97F5, 0xBF58476D1CD
 _INVERSES = [pow(factor, -1, PAIRS) for factor in _FACTORS]
 
@@ -82,15 +80,6 @@ def _pairs(words: np.ndarray, hashes: np.ndarray, offsets: np.ndarray
     return first, after, left, gram
 
 
-def _gains(frequent: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the ``pairs`` are in the sorted table ``frequent``, and what these add."""
-    if not len(frequent):
-        return np.zeros(len(pairs), bool), np.zeros(0)
-    entry = frequent[np.minimum(np.searchsorted(frequent, pairs << GAIN_BITS), len(frequent) - 1)]
-    found = entry >> GAIN_BITS == pairs
-    return found, (entry[found] & ((1 << GAIN_BITS) - 1)) / GAIN_STEPS
-
-
 def _bit(pairs: np.ndarray) -> np.ndarray:
     """The bit of each pair in the map of pairs to look up."""
     return pairs >> (PAIR_BITS - MAP_BITS)
@@ -206,7 +195,8 @@ def learn_weights(likely: np.ndarray, lower: np.ndarray, seen: np.ndarray, bucke
 
 @dataclass
 class Model:
-    """Counts of the frequent words, in sorted arrays, and the weights of both orders.
+    """The frequent words in sorted order, their counts in ``total``, with the start of a text
+    last, and the weights of both orders.
 
     ``weight`` is that of pairs by the binary digits of the first word's count. Whatever else
     follows from the counts is worked out where it is used.
@@ -216,16 +206,10 @@ class Model:
     distinct: int
     single: float
     words: np.ndarray
-    count: np.ndarray
-    texts: int
+    total: np.ndarray
     weight: np.ndarray
 
-    @cached_property
-    def total(self) -> np.ndarray:
-        """Counts of all places, with the start of a text last."""
-        return np.append(self.count, self.texts)
-
-    @cached_property
+    @property
     def own(self) -> np.ndarray:
         """The weight of pairs after each word."""
         return self.weight[np.frexp(self.total.astype(float))[1]]
@@ -233,7 +217,8 @@ class Model:
     @cached_property
     def odds(self) -> np.ndarray:
         """What one sighting of a pair adds after each word, relative to the rest."""
-        return self.own / (1 - self.own) / np.maximum(self.total, 1)
+        own = self.own
+        return own / (1 - own) / np.maximum(self.total, 1)
 
     def word_chance(self, count: np.ndarray) -> np.ndarray:
         return self.single * count / max(self.tokens, 1) + (1 - self.single) / (self.distinct + 1)
@@ -312,7 +297,7 @@ def fit(docs: DataFrame, folder: str, most_words: int) -> tuple[Model, DataFrame
     learned = np.flatnonzero(events)
     if len(learned):
         weight = np.interp(np.arange(BUCKETS), learned, weight[learned])
-    return (Model(kept + deleted, distinct, single, words, total, sum(texts), weight),
+    return (Model(kept + deleted, distinct, single, words, np.append(total, sum(texts)), weight),
             vocabulary.where(seen_n < least), counted)
 
 
@@ -417,8 +402,10 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     frequent, added = (
         found.select("gram", n.alias("n")).mapInArrow(gains, "gram long, whole float, further float")
         for found in (counted.where(listed), pairs.where(F.col("gram") < PAIRS)))
-    steps = F.least(F.round(F.col("whole") * GAIN_STEPS), F.lit((1 << GAIN_BITS) - 1)).cast("long")
-    frequent = np.sort(frequent.select((F.shiftleft("gram", GAIN_BITS) + steps).alias("entry")).toArrow()["entry"])
+    frequent = frequent.select("gram", "whole").toArrow()
+    order = np.argsort(frequent["gram"].to_numpy())
+    frequent = tuple(frequent[name].to_numpy()[order] for name in ("gram", "whole"))
+    del order
     # Tasks hold the frequent pairs, and a map of the rest: no pair outside the table has its bit
     # set, but for chance.
     tables = context.broadcast((frequent, _map_of(pairs)))
@@ -434,9 +421,9 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, row = shared.value, TaskContext.get().partitionId() << 36
-        base, single = known.base_score(known.count), np.log10(known.word_chance(known.count))
+        base, single = known.base_score(known.total[:-1]), np.log10(known.word_chance(known.total[:-1]))
         left, total = np.log10(1 - known.own), known.total
-        frequent, listed = tables.value
+        (pairs, gain), listed = tables.value
         for batch in batches:
             training = ~np.asarray(batch.column("held_out").to_numpy(zero_copy_only=False), bool)
             for first, end, hashes, offsets in _tokens(batch.column("text")):
@@ -445,11 +432,11 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
                 score, plain = np.zeros(len(hashes)), np.zeros(len(hashes))
                 plain[here] = base[place[here]]
                 score[both] = left[before[both]] + single[place[both]]
-                found, gain = _gains(frequent, code[both])
-                score[both[found]] += gain
+                pair = _find(pairs, code[both])
+                score[both[pair >= 0]] += gain[pair[pair >= 0]]
                 # Others count as seen once in a training text, which is where they are seen,
                 # and as new in a held-out one; the table of pairs has what is to be added.
-                rest = both[~found]
+                rest = both[pair < 0]
                 once = rest[np.repeat(training[first:end], np.diff(offsets))[rest]]
                 score[once] += known.pair_gain(code[once], 1)
                 bit = _bit(code[rest])

@@ -18,6 +18,8 @@ from clicklens.session import job_folder
 from clicklens.sources.tables import read_table
 
 COUNT_SCHEMA = "tokenizer string, digest binary, n_tokens long"
+#: Upper bits of a word's hash that are looked up in a table.
+NEAR_BITS = 22
 
 
 class WordTokenizer:
@@ -41,6 +43,7 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.keys = np.zeros(0, np.uint64)
+        self.near = np.zeros(1 << NEAR_BITS, np.int32)
         self.first = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
@@ -61,20 +64,29 @@ class WordTokenizer:
         keys = np.concatenate([self.keys, hashes])
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
+        self.near[self.keys >> np.uint64(64 - NEAR_BITS)] = np.arange(len(keys))
         self.first = np.concatenate([self.first, first])[order]
         self.length = np.concatenate([self.length, length])[order]
         self.ids = np.concatenate([self.ids, *found])
 
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each hash in memory, and which of the hashes aren't there.
+
+        The upper bits of a hash lead straight to most places; only the others are searched for.
+        """
+        if not len(self.keys):
+            return np.zeros(len(hashes), np.int64), np.arange(len(hashes))
+        place = self.near[hashes >> np.uint64(64 - NEAR_BITS)].astype(np.int64)
+        left = np.flatnonzero(self.keys[place] != hashes)
+        place[left] = np.minimum(np.searchsorted(self.keys, hashes[left]), len(self.keys) - 1)
+        return place, left[self.keys[place[left]] != hashes[left]]
+
     def _entries(self, data: np.ndarray, words: Words) -> np.ndarray:
         """The place of each word in memory; unknown words are encoded first."""
         if len(self.keys) > self.most:
             self._forget()
-        place = np.searchsorted(self.keys, words.hashes)
-        known = np.zeros(len(words), dtype=bool)
-        inside = place < len(self.keys)
-        known[inside] = self.keys[place[inside]] == words.hashes[inside]
-        if not known.all():
-            new = np.flatnonzero(~known)
+        place, new = self._find(words.hashes)
+        if len(new):
             new = new[np.argsort(words.hashes[new], kind="stable")]
             hashes = words.hashes[new]
             new = new[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
@@ -82,7 +94,7 @@ class WordTokenizer:
             self._learn(words.hashes[new], [
                 raw[a:b].decode("utf-8", "replace")
                 for a, b in zip(words.begins[new].tolist(), words.ends[new].tolist())])
-            place = np.searchsorted(self.keys, words.hashes)
+            place, _ = self._find(words.hashes)
         return place
 
     def count(self, column: pa.Array) -> np.ndarray:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.llm.token_files import TokenFile, TokenFileWriter, read_token_files, write_token_files
+from clicklens.llm.tokens import WordTokenizer, read_definition
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -54,3 +55,12 @@ def test_no_documents(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     index = write_token_files(empty, TOKENIZER, str(tmp_path / "out"), end_id=1)
     assert read_token_files(index, str(tmp_path / "out")).isEmpty()
+
+
+def test_words_with_like_hashes_are_told_apart():
+    memory = WordTokenizer(read_definition(TOKENIZER))
+    hashes = np.array([5, 6, 7, 1 << 63, (1 << 63) + 1, (1 << 64) - 1], np.uint64)
+    assert memory._find(hashes)[1].tolist() == [0, 1, 2, 3, 4, 5]
+    memory._learn(hashes[[0, 2, 3]], ["one", "two", "three"])
+    place, new = memory._find(hashes)
+    assert place[[0, 2, 3]].tolist() == [0, 1, 2] and new.tolist() == [1, 4, 5]

@@ -1,155 +1,170 @@
-"""Log-probabilities of documents under an n-gram model with deleted interpolation."""
+"""Log-probabilities of documents under an n-gram model with deleted interpolation.
+
+Texts are dealt into slices. Each slice sends its distinct words and pairs to the tasks that
+count them, and these send the counts back in the same order. A slice then scores its texts
+with the counts of all its words and pairs at hand: no task holds a table of the model, and
+all that is sent grows in proportion to the texts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructField
 
 from clicklens.llm.components import save
-from clicklens.llm.words import Words, mix, slices, sums, text_bytes
+from clicklens.llm.words import Words, mix, slices, text_bytes
 from clicklens.session import job_folder
 from clicklens.sources.tables import read_table
 
-#: A gram is a number below 2**42 for a pair of listed words, and a 60-bit hash with a bit on
-#: top for any other pair or a single word.
-PLACE_BITS, PAIR_BITS, HASH_BITS = 21, 42, 60
-HASHED, PAIRS = 1 << HASH_BITS, 1 << PAIR_BITS
-END = HASHED | 0x656E64
-COUNTS = ["kept", "deleted", "asked"]
+#: A gram is the 60-bit hash of a word, or that of a pair of words with a bit on top.
+HASH_BITS = 60
+PAIR = 1 << HASH_BITS
+END = 0x656E64
+#: Upper bits of a hash that are looked up in a table.
+NEAR_BITS = 22
 BUCKETS = 64
-#: A map of 2**27 bits, in as many parts as there are groups of counts.
-MAP_BITS, PARTS = 27, 12
-_FACTORS = 0x9E3779B97F5, 0xBF58476D1CD
-_INVERSES = [pow(factor, -1, PAIRS) for factor in _FACTORS]
+#: Grams are counted in up to 2**13 groups.
+MOST_GROUP_BITS = 13
+#: Kinds of texts: those that are counted, those deleted from the counts while the weights are
+#: learned, and those that are only scored.
+KEPT, DELETED, ASKED = range(3)
+WORD_BYTES = 8
 
 
 def _hashed(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64) | HASHED
+    return (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
 
 
-def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Hashes of the lower-case words of each text and its end: first text, last text, hashes
-    and offsets of some texts at a time."""
-    for first, end, data, starts in slices(*text_bytes(column)):
-        words = Words(data, starts, lower=True)
-        offsets = words.offsets + np.arange(end - first + 1)
+def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-case words of all texts, each text with its end, the pair that each makes with
+    the one before it, and where the texts start, with the end last."""
+    words, pairs, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for first, end, data, starts in slices(*text_bytes(texts.combine_chunks())):
+        found = Words(data, starts, lower=True)
+        offsets = found.offsets + np.arange(end - first + 1)
         hashes = np.full(offsets[-1], END)
-        hashes[np.arange(len(words)) + words.texts()] = _hashed(words.hashes)
-        yield first, end, hashes, offsets
+        hashes[np.arange(len(found)) + found.texts()] = _hashed(found.hashes)
+        before = np.concatenate([[END], hashes[:-1]])  # a text starts after the end of another
+        words.append(hashes)
+        pairs.append(_hashed(mix(mix(before.view(np.uint64)) + hashes.view(np.uint64))) | PAIR)
+        sizes.append(np.diff(offsets))
+    return np.concatenate(words), np.concatenate(pairs), np.cumsum(np.concatenate(sizes))
+
+
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams in rising order and how often each comes."""
+    grams = np.sort(grams)
+    new = np.flatnonzero(np.diff(grams, prepend=-1))
+    return grams[new], np.diff(new, append=len(grams))
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Places of ``wanted`` in the sorted ``keys``, -1 where missing."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, place, -1)
+def _find(listed: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The places of ``grams`` in ``listed``, which has them all in rising order.
 
+    The upper bits of a hash lead straight to most places; only the others are searched for.
+    """
+    def upper(hashes: np.ndarray) -> np.ndarray:
+        return (hashes & (PAIR - 1)) >> (HASH_BITS - NEAR_BITS)
 
-def _scramble(codes: np.ndarray, factors: Sequence[int]) -> np.ndarray:
-    """A bijection of the numbers below 2**42; with the inverse factors in reverse, its inverse."""
-    out = (codes.view(np.uint64) * np.uint64(factors[0])) & np.uint64(PAIRS - 1)
-    out ^= out >> np.uint64(PLACE_BITS)
-    return ((out * np.uint64(factors[1])) & np.uint64(PAIRS - 1)).view(np.int64)
+    near = np.zeros(1 << NEAR_BITS, np.int32)
+    near[upper(listed)] = np.arange(len(listed))
+    place = near[upper(grams)]
+    left = np.flatnonzero(listed[place] != grams)
+    place[left] = np.searchsorted(listed, grams[left])
+    return place
 
 
-def _places(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of both words of each pair of listed words."""
-    codes = _scramble(pairs, _INVERSES[::-1])
-    return codes >> PLACE_BITS, codes & ((1 << PLACE_BITS) - 1)
+def _to_bytes(numbers: np.ndarray, width: int) -> bytes:
+    """Numbers of ``width`` bytes, all their lowest bytes first: most of the upper ones are 0, so
+    that little is left of them in a compressed shuffle."""
+    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _pairs(words: np.ndarray, hashes: np.ndarray, offsets: np.ndarray
-           ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Places in ``words`` of each token and of the one before it, the hash of that one, and the
-    gram of both. The start of a text is the last place."""
-    after, left = _find(words, hashes), np.concatenate([[END], hashes[:-1]])
-    first = np.concatenate([[len(words)], after[:-1]])
-    first[offsets[:-1]], left[offsets[:-1]] = len(words), END
-    gram = _scramble((first << PLACE_BITS) | after, _FACTORS)
-    odd = np.flatnonzero((first < 0) | (after < 0))
-    gram[odd] = _hashed(mix(mix(left[odd].view(np.uint64)) + hashes[odd].view(np.uint64)))
-    return first, after, left, gram
+def _numbers(data: np.ndarray, width: int) -> np.ndarray:
+    out = np.zeros((len(data) // width, 8), np.uint8)
+    out[:, :width] = data.reshape(width, -1).T
+    return out.view(np.int64).ravel()
 
 
-def _bit(pairs: np.ndarray) -> np.ndarray:
-    """The bit of each pair in the map of pairs to look up."""
-    return pairs >> (PAIR_BITS - MAP_BITS)
+def _raw(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(row.as_buffer(), np.uint8) for row in column]
 
 
-def _pack(tagged: np.ndarray) -> pa.RecordBatch:
-    """Distinct numbers and how often each comes, as one row per ``group`` of grams.
+def count_grams(texts: DataFrame, group_bits: int) -> DataFrame:
+    """The counts of all words and pairs, for each slice of ``texts`` (``slice``, ``text``) that
+    has them. The remainder of a slice's number by 3 is the kind of its texts.
 
-    A row holds the steps from number to number, and the counts, byte by byte: most of the
-    upper bytes are 0, so that little is left of them in a compressed shuffle.
+    A row holds the counts of one ``group`` of a slice's grams in their order: ``total`` in all
+    kept and deleted texts, and for slices of deleted texts ``kept``, that in the kept ones.
+    One row of each group also says how many words it has: ``tokens`` and ``words`` in both
+    kinds of texts, ``kept_tokens`` and ``kept_words`` in the kept ones, and ``seen``, by the
+    count of words in kept texts, how often these words come in the deleted ones.
     """
-    tagged.sort()
-    new = np.flatnonzero(np.diff(tagged, prepend=-1))
-    n, tagged = np.diff(new, append=len(tagged)).astype(np.int32), tagged[new]
-    del new
-    part = np.arange(1 << PARTS)
-    bounds = np.concatenate([part << (PAIR_BITS - PARTS), HASHED + (part << (HASH_BITS - PARTS))]) << 2
-    starts = np.append(np.searchsorted(tagged, bounds), len(tagged))
-    groups, rows = np.flatnonzero(np.diff(starts)), []
-    for a, b in zip(starts[groups].tolist(), starts[groups + 1].tolist()):
-        steps = np.diff(tagged[a:b], prepend=0)
-        rows.append(steps.view(np.uint8).reshape(-1, 8).T.tobytes() + n[a:b].view(np.uint8).reshape(-1, 4).T.tobytes())
-    return pa.RecordBatch.from_pydict({"group": groups.astype(np.int32), "grams": pa.array(rows, pa.binary())})
-
-
-def _merge(rows: list[bytes], again: bool) -> pa.RecordBatch:
-    """The counts of all grams in packed ``rows``."""
-    parts = [np.frombuffer(row, np.uint8).reshape(12, -1) for row in rows]
-    tagged = np.concatenate([np.cumsum(np.ascontiguousarray(part[:8].T).view(np.int64).ravel()) for part in parts])
-    n = np.ascontiguousarray(np.concatenate([part[8:] for part in parts], axis=1).T).view(np.int32).ravel()
-    order = np.argsort(tagged)
-    tagged, n = tagged[order], n[order].astype(np.int64)
-    gram, part = tagged >> 2, tagged & 3
-    new = np.flatnonzero(np.diff(gram, prepend=-1))
-    kept, deleted, asked = (np.add.reduceat(np.where(part == k, n, 0), new) for k in range(len(COUNTS)))
-    gram = gram[new]
-    if again:
-        wanted = np.flatnonzero(kept + deleted + (asked > 0) * (kept + deleted > 0) > 1)
-        gram, kept, deleted, asked = gram[wanted], kept[wanted], deleted[wanted], asked[wanted]
-    return pa.RecordBatch.from_pydict({"gram": gram, "kept": kept, "deleted": deleted, "asked": asked})
-
-
-def _count(docs: DataFrame, grams: Callable[[np.ndarray, np.ndarray], np.ndarray], again: bool = False
-           ) -> DataFrame:
-    """``gram`` with its counts in the ``kept``, ``deleted`` and ``asked`` texts, which have
-    ``part`` 0, 1 and 2; with ``again`` only those that come a second time after they were seen
-    in a kept or deleted text. Pairs that lie together in the map are counted by one task."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = batch.column("part").to_numpy()
-            found = [(grams(hashes, offsets) << 2) | np.repeat(parts[first:end], np.diff(offsets))
-                     for first, end, hashes, offsets in _tokens(batch.column("text"))]
-            if found:
-                yield _pack(np.concatenate(found))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size, last = [], 0, None
-        for batch in batches:
-            for group, row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if group != last and size > 4 << 20:  # whole groups, several at a time
-                    yield _merge(rows, again)
-                    rows, size = [], 0
-                rows.append(row)
-                size, last = size + len(row), group
-        if rows:
-            yield _merge(rows, again)
-
-    return (docs.mapInArrow(run, "group int, grams binary").repartition("group").sortWithinPartitions("group")
-            .mapInArrow(add_up, "gram long, kept long, deleted long, asked long"))
+    def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        groups, rows = [], []
+        for grams, n in map(_distinct, _grams(table["text"])[:2]):
+            starts = np.searchsorted(grams, np.arange((1 << group_bits) + 1) << (HASH_BITS + 1 - group_bits))
+            for group in np.flatnonzero(np.diff(starts)).tolist():
+                a, b = starts[group], starts[group + 1]
+                groups.append(group)
+                rows.append(_to_bytes(np.diff(grams[a:b], prepend=0), 8) + _to_bytes(n[a:b], 4))
+        return pa.table({"slice": pa.array([key[0].as_py()] * len(rows), pa.int64()),
+                         "group": pa.array(groups, pa.int32()), "grams": pa.array(rows, pa.binary())})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        kinds, rows = table["slice"].to_numpy() % 3, _raw(table["grams"])
+        sizes = np.array([len(row) // 12 for row in rows])
+        grams = np.concatenate([np.cumsum(_numbers(row[:8 * n], 8)) for row, n in zip(rows, sizes)])
+        n = np.concatenate([_numbers(row[8 * size:], 4) for row, size in zip(rows, sizes)])
+        listed, place = np.unique(grams, return_inverse=True)
+        kind = np.repeat(kinds, sizes)
+        kept, deleted = (np.bincount(place, np.where(kind == k, n, 0), len(listed)).astype(np.int64)
+                         for k in (KEPT, DELETED))
+        total, ends = kept + deleted, np.cumsum(sizes)
+        own = [place[a:b] for a, b in zip(ends - sizes, ends)]
+        word = listed < PAIR
+        counts, among = np.unique(kept[word & (kept > 0) & (deleted > 0)], return_inverse=True)
+        seen = np.bincount(among, deleted[word & (kept > 0) & (deleted > 0)], len(counts)).astype(np.int64)
+        rest = [0] * (len(rows) - 1)
+        return pa.table({
+            "slice": table["slice"], "group": table["group"],
+            "total": pa.array([_to_bytes(total[places], 5) for places in own], pa.binary()),
+            "kept": pa.array([_to_bytes(kept[places], 5) if k == DELETED else None
+                              for places, k in zip(own, kinds)], pa.binary()),
+            "tokens": pa.array([int(total[word].sum()), *rest]), "words": pa.array([int((total[word] > 0).sum()), *rest]),
+            "kept_tokens": pa.array([int(kept[word].sum()), *rest]),
+            "kept_words": pa.array([int((kept[word] > 0).sum()), *rest]),
+            "seen": pa.array([list(zip(counts.tolist(), seen.tolist())), *([] for _ in rest)],
+                             pa.map_(pa.int64(), pa.int64()))})
+
+    return (texts.groupBy("slice").applyInArrow(pack, "slice long, group int, grams binary")
+            .groupBy("group").applyInArrow(add_up, (
+                "slice long, group int, total binary, kept binary, tokens long, words long, kept_tokens long, "
+                "kept_words long, seen map<long,long>")))
+
+
+def _counts(texts: pa.Table, counted: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each token of a slice, the counts of the one before it, of itself and of both as a
+    pair; and where the texts start. The start of a text counts as often as there are texts."""
+    words, pairs, offsets = _grams(texts["text"])
+    n = np.concatenate([_numbers(row, 5) for row in _raw(counted.sort_by("group")["counts"])])
+    listed = _distinct(words)[0]
+    after, n = n[:len(listed)][_find(listed, words)], n[len(listed):]
+    del words  # these arrays are as large as the texts
+    pair = n[_find(_distinct(pairs)[0], pairs)]
+    del pairs, n
+    before = np.concatenate([[0], after[:-1]])
+    before[offsets[:-1]] = after[offsets[1:] - 1]
+    return before, after, pair, offsets
+
+
+def _digits(count: np.ndarray) -> np.ndarray:
+    """Binary digits of a count, none for 0."""
+    return np.frexp(count.astype(float))[1]
 
 
 def _rounded(count: Column) -> Column:
@@ -158,24 +173,6 @@ def _rounded(count: Column) -> Column:
     return F.when(count > 999, F.floor(count / unit) * unit).otherwise(count).cast("long")
 
 
-def _digits(count: Column) -> Column:
-    """Binary digits of a count, none for 0."""
-    return F.when(count > 0, F.length(F.bin(count))).otherwise(0)
-
-
-def least_count(counts: DataFrame, most: int) -> int:
-    """The least count, 2 or more, that at most ``most`` grams reach."""
-    total = F.col("kept") + F.col("deleted")
-    by_count = (counts.groupBy(_rounded(total).alias("total")).agg(F.count("*").alias("n"))
-                .where("total > 1").orderBy(F.desc("total")).toArrow())
-    totals, n = by_count["total"].to_numpy(), by_count["n"].to_numpy()
-    fits = int(np.searchsorted(np.cumsum(n), most, "right"))
-    if fits == len(totals):
-        return 2
-    # None at all if too many share the highest count, which was rounded.
-    return int(totals[fits - 1]) if fits else 2 * int(totals[0])
-
-
 def learn_weights(likely: np.ndarray, lower: np.ndarray, seen: np.ndarray, bucket: np.ndarray,
                   total: np.ndarray, rounds: int = 40) -> np.ndarray:
     """Weight of the higher order per bucket, by expectation-maximisation.
@@ -193,187 +190,50 @@ def learn_weights(likely: np.ndarray, lower: np.ndarray, seen: np.ndarray, bucke
     return weight
 
 
-@dataclass
-class Model:
-    """The frequent words in sorted order, their counts in ``total``, with the start of a text
-    last, and the weights of both orders.
-
-    ``weight`` is that of pairs by the binary digits of the first word's count. Whatever else
-    follows from the counts is worked out where it is used.
-    """
-
-    tokens: int
-    distinct: int
-    single: float
-    words: np.ndarray
-    total: np.ndarray
-    weight: np.ndarray
-
-    @property
-    def own(self) -> np.ndarray:
-        """The weight of pairs after each word."""
-        return self.weight[np.frexp(self.total.astype(float))[1]]
-
-    @cached_property
-    def odds(self) -> np.ndarray:
-        """What one sighting of a pair adds after each word, relative to the rest."""
-        own = self.own
-        return own / (1 - own) / np.maximum(self.total, 1)
-
-    def word_chance(self, count: np.ndarray) -> np.ndarray:
-        return self.single * count / max(self.tokens, 1) + (1 - self.single) / (self.distinct + 1)
-
-    def pair_gain(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """What ``n`` sightings of a pair add to the log10 probability of its second word."""
-        first, after = _places(pairs)
-        return np.log10(1 + self.odds[first] / self.word_chance(self.total[after]) * n)
-
-    def base_score(self, count: np.ndarray) -> np.ndarray:
-        return np.log10((count + 1) / (self.tokens + self.distinct + 1))
-
-
-def fit(docs: DataFrame, folder: str, most_words: int) -> tuple[Model, DataFrame, DataFrame]:
-    """The model of ``docs`` (``text`` and ``part``, see ``_count``), the counts of the words that
-    it lacks, and those of all pairs.
-
-    A pair seen once is only in the table if an asked text has it too: where it was seen, its
-    count is known without a look-up.
-    """
-    context = docs.sparkSession.sparkContext
-    vocabulary = save(_count(docs.where("part < 2"), lambda hashes, _: hashes), folder, "words")
-    seen_n = F.col("kept") + F.col("deleted")
-    least = least_count(vocabulary, min(most_words, (1 << PLACE_BITS) - 1))
-    texts = docs.agg(F.count_if(F.col("part") == 0), F.count_if(F.col("part") == 1)).first()
-    size = vocabulary.agg(F.sum("kept"), F.sum("deleted"), F.count("*"), F.count_if(F.col("kept") > 0)).first()
-    kept, deleted, distinct, distinct_kept = (value or 0 for value in size)
-
-    # 1. single words over equal chances for all; counts are grouped, not listed by word
-    seen = (vocabulary.where("kept > 0 AND deleted > 0").groupBy(_rounded(F.col("kept")).alias("c"))
-            .agg(F.sum("deleted").alias("n")).toArrow())
+def fit_weights(texts: DataFrame, counted: DataFrame) -> tuple[float, np.ndarray]:
+    """The weight of single words over equal chances for all, and that of pairs over single words
+    by the binary digits of the first word's count, learned on the deleted texts."""
+    tokens, kept, distinct = (value or 0 for value in counted.agg(
+        F.sum("tokens"), F.sum("kept_tokens"), F.sum("kept_words")).first())
+    seen = (counted.select(F.explode("seen").alias("c", "n")).groupBy(_rounded(F.col("c")).alias("c"))
+            .agg(F.sum("n").alias("n")).toArrow())
     single = float(learn_weights(
-        seen["c"].to_numpy() / max(kept, 1), np.full(len(seen), 1 / (distinct_kept + 1)),
-        seen["n"].to_numpy(), np.zeros(len(seen), int), np.array([deleted]))[0])
-
-    # 2. pairs over single words, by how often the first word of the pair is seen
-    frequent = vocabulary.where(seen_n >= least).select("gram", "kept", seen_n.alias("n")).toArrow()
-    order = np.argsort(frequent["gram"].to_numpy())
-    words, in_kept, total = (frequent[name].to_numpy()[order] for name in ("gram", "kept", "n"))
-    del frequent, order
-    shared = context.broadcast((words, np.append(in_kept, texts[0])))
-    counted = save(_count(docs, lambda *tokens: _pairs(shared.value[0], *tokens)[3], again=True), folder, "pairs")
-
-    def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = shared.value[1]
-        lower = single * count / max(kept, 1) + (1 - single) / (distinct_kept + 1)
-        for batch in batches:
-            pairs, n, seen = (column.to_numpy() for column in batch.columns)
-            first, after = _places(pairs)
-            ratio = np.round(1000 * np.log10(n / count[first] / lower[after])).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"bucket": np.frexp(count[first].astype(float))[1].astype(np.int64),
-                                              "ratio": ratio, "seen": seen})
-
-    both = counted.where("kept > 0 AND deleted > 0").select("gram", "kept", "deleted")
-    learned = both.where(F.col("gram") < PAIRS).mapInArrow(ratios, "bucket long, ratio long, seen long")
-    if least > 2:  # else no pair that comes twice has a word outside the model
-        lower = F.col("m_after") * (single / max(kept, 1)) + (1 - single) / (distinct_kept + 1)
-        count = [vocabulary.select(F.col("gram").alias(name), F.col("kept").alias(f"m_{name}"))
-                 for name in ("first", "after")]
-        learned = learned.unionByName(
-            _odd_words(docs.where("part = 1").select("text"), shared).join(both, "gram").dropDuplicates(["gram"])
-            .withColumn("start", F.col("first") == END)
-            .join(count[0], "first").join(count[1], "after")
-            .withColumn("m_first", F.when(F.col("start"), texts[0]).otherwise(F.col("m_first")))
-            .select(_digits(F.col("m_first")).cast("long").alias("bucket"),
-                    F.round(1000 * F.log10(F.col("kept") / F.col("m_first") / lower)).cast("long").alias("ratio"),
-                    F.col("deleted").alias("seen")))
-    seen = learned.groupBy("bucket", "ratio").agg(F.sum("seen").alias("seen")).toArrow()
-    # Nothing follows the end of a text.
-    after = (vocabulary.where(F.col("gram") != END).groupBy(_digits(F.col("kept")).alias("bucket"))
-             .agg(F.sum("deleted").alias("n")).toArrow())
-    events = np.bincount(np.append(after["bucket"].to_numpy(), texts[0].bit_length()),
-                         np.append(after["n"].to_numpy(), texts[1]), BUCKETS)
-    weight = learn_weights(10 ** (seen["ratio"].to_numpy() / 1000), np.ones(len(seen)),
-                           seen["seen"].to_numpy(), seen["bucket"].to_numpy(), events)
-    learned = np.flatnonzero(events)
-    if len(learned):
-        weight = np.interp(np.arange(BUCKETS), learned, weight[learned])
-    return (Model(kept + deleted, distinct, single, words, np.append(total, sum(texts)), weight),
-            vocabulary.where(seen_n < least), counted)
-
-
-def _odd_words(docs: DataFrame, shared: Broadcast) -> DataFrame:
-    """Both words of every pair with a word outside the model."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, hashes, offsets in _tokens(batch.column(0)):
-                _, _, left, gram = _pairs(shared.value[0], hashes, offsets)
-                odd = np.flatnonzero(gram >= PAIRS)
-                yield pa.RecordBatch.from_pydict({"gram": gram[odd], "first": left[odd], "after": hashes[odd]})
-
-    return docs.mapInArrow(run, "gram long, first long, after long")
-
-
-def _map_of(pairs: DataFrame) -> np.ndarray:
-    """The bits of all pairs of known words. A stored file holds whole groups of the map, so
-    that each part of it is made by one task, and seldom by a second one."""
-    size = 1 << (MAP_BITS - PARTS)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = np.unique(np.concatenate(
-            [np.zeros(0, np.int64), *(_bit(batch.column(0).to_numpy()) for batch in batches)]))
-        groups, first = np.unique(places >> (MAP_BITS - PARTS), return_index=True)
-        parts = []
-        for own in np.split(places & (size - 1), first[1:]) if len(places) else []:
-            part = np.zeros(size, bool)
-            part[own] = True
-            parts.append(np.packbits(part, bitorder="little").tobytes())
-        yield pa.RecordBatch.from_pydict({"group": pa.array(groups, pa.int32()), "bits": pa.array(parts, pa.binary())})
-
-    out = np.zeros((1 << PARTS, size // 8), np.uint8)
-    found = pairs.where(F.col("gram") < PAIRS).select("gram").mapInArrow(run, "group int, bits binary").toArrow()
-    for batch in found.to_batches():
-        for group, bits in zip(batch.column(0).to_pylist(), batch.column(1)):
-            out[group] |= np.frombuffer(bits.as_buffer(), np.uint8)
-    return out.ravel()
-
-
-def _lists(places: np.ndarray, offsets: np.ndarray, values: pa.Array) -> pa.Array:
-    """The values of the tokens at ``places`` as one list per text."""
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(places, offsets).astype(np.int32)), values)
-
-
-def _odd_pairs(scored: DataFrame, words: DataFrame, model: Model) -> DataFrame:
-    """Per token that is, or follows, a word outside the model: ``known`` and ``base`` if it is
-    one, ``rest``, its log10 probability if the pair is never seen, and the pair's ``odds``."""
-    first = words.select(F.col("gram").alias("first"), F.col("n").alias("m_first"))
-    after = words.select(F.col("gram").alias("after"), F.col("n").alias("m_after"))
-    new, zero = F.col("n_after") == 0, F.lit(0)
-    before = F.greatest("n_first", F.coalesce("m_first", zero))
-    count = F.greatest("n_after", F.coalesce("m_after", zero))
-    weights = F.array(*(F.lit(float(w)) for w in model.weight))
-    weight = F.when(before > 0, F.element_at(weights, _digits(before) + 1)).otherwise(0.0)
-    single = (count * (model.single / max(model.tokens, 1)) + (1 - model.single) / (model.distinct + 1))
-    base = F.log10((count + 1) / F.lit(float(model.tokens + model.distinct + 1)))
-    return (scored.select("row", "held_out", F.inline("odd")).join(first, "first", "left").join(after, "after", "left")
-            .select("row", "held_out", "gram", (weight / (1 - weight) / F.greatest(before, F.lit(1)) / single).alias("odds"),
-                    F.when(new & (count > 0), 1.0).otherwise(0.0).alias("known"),
-                    F.when(new, base).otherwise(0.0).alias("base"),
-                    F.log10((1 - weight) * single).alias("rest")))
+        seen["c"].to_numpy() / max(kept, 1), np.full(len(seen), 1 / (distinct + 1)),
+        seen["n"].to_numpy(), np.zeros(len(seen), int), np.array([tokens - kept]))[0])
+
+    def ratios(texts: pa.Table, counted: pa.Table) -> pa.Table:
+        before, after, pair, _ = _counts(texts, counted)
+        lower = single * after / max(kept, 1) + (1 - single) / (distinct + 1)
+        ratio = np.round(1000 * np.log10(np.maximum(pair, 1) / np.maximum(before, 1) / lower))
+        found = pa.table({"bucket": _digits(before).astype(np.int64),
+                          "ratio": pa.array(ratio.astype(np.int64), mask=pair == 0)})
+        found = found.group_by(["bucket", "ratio"]).aggregate([([], "count_all")])
+        return found.rename_columns(["bucket", "ratio", "n"])
+
+    own = F.col("slice") % 3 == DELETED
+    events = (texts.where(own).select("slice", "text").groupBy("slice")
+              .cogroup(counted.where(own).select("slice", "group", F.col("kept").alias("counts")).groupBy("slice"))
+              .applyInArrow(ratios, "bucket long, ratio long, n long")
+              .groupBy("bucket", "ratio").agg(F.sum("n").alias("n")).toArrow())
+    total = np.bincount(events["bucket"].to_numpy(), events["n"].to_numpy(), BUCKETS)
+    seen = events.filter(events["ratio"].is_valid())
+    weight = learn_weights(10 ** (seen["ratio"].to_numpy() / 1000), np.ones(len(seen)), seen["n"].to_numpy(),
+                           seen["bucket"].to_numpy(), total)
+    learned = np.flatnonzero(total)
+    return single, np.interp(np.arange(BUCKETS), learned, weight[learned]) if len(learned) else weight
 
 
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text",
-                most_words: int = 1 << 20, most_pairs: int = 1 << 22) -> DataFrame:
+                most_words: int = 1 << 21, most_pairs: int = 1 << 19) -> DataFrame:
     """Log10 probability of every text under a model of the texts that are not ``held_out``.
 
     A token's probability mixes its share after the token before it, its share of all tokens
     and equal chances. One training text in ten is deleted from the counts while the weights
     are learned on it by expectation-maximisation, apart for contexts of each frequency.
 
-    All words and pairs of all training texts are counted, and every count used is exact.
-    Tasks hold up to ``most_words`` words and ``most_pairs`` pairs of these, the most frequent
-    that are seen twice or more; the others are looked up through joins. A map of bits, of one
-    size for any corpus, tells tasks which pairs need no look-up.
+    All words and pairs of all training texts are counted, and every count used is exact. A task
+    handles texts of about ``most_words`` words at a time, and adds up the counts of about
+    ``most_pairs`` pairs at a time; neither changes the scores.
 
     Returns ``key``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``
     (add-one single words) and ``score``. A null or empty text has its end as only token.
@@ -383,96 +243,38 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     deleted = F.coalesce(F.pmod(F.xxhash64(key), F.lit(10)) == 0, F.lit(False))
     docs = docs.select(F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text).alias("text"), deleted.alias("deleted"))
-    part = F.when(F.col("held_out"), 2).when(F.col("deleted"), 1).otherwise(0)
-    model, words, counted = fit(docs.select("text", part.alias("part")), folder, most_words)
-    context, n = docs.sparkSession.sparkContext, F.col("kept") + F.col("deleted")
-    shared = context.broadcast(model)
-
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in batches:
-            pairs, n = (column.to_numpy() for column in batch.columns)
-            whole = known.pair_gain(pairs, n)
-            yield pa.RecordBatch.from_pydict({"gram": pairs, "whole": whole.astype(np.float32),
-                                              "further": (whole - known.pair_gain(pairs, 1)).astype(np.float32)})
-
-    least = least_count(counted.where(F.col("gram") < PAIRS), most_pairs)
-    listed = (F.col("gram") < PAIRS) & (n >= least)
-    pairs = counted.where(~listed)
-    frequent, added = (
-        found.select("gram", n.alias("n")).mapInArrow(gains, "gram long, whole float, further float")
-        for found in (counted.where(listed), pairs.where(F.col("gram") < PAIRS)))
-    frequent = frequent.select("gram", "whole").toArrow()
-    order = np.argsort(frequent["gram"].to_numpy())
-    frequent = tuple(frequent[name].to_numpy()[order] for name in ("gram", "whole"))
-    del order
-    # Tasks hold the frequent pairs, and a map of the rest: no pair outside the table has its bit
-    # set, but for chance.
-    tables = context.broadcast((frequent, _map_of(pairs)))
-    del frequent
-    schema = docs.select("key").schema.add(StructField("held_out", BooleanType()))
-    for column in ("row", "n_tokens", "n_known"):
-        schema = schema.add(column, "long")
-    schema = schema.add("base_score", "double").add("score", "double")
-    for field in DataType.fromDDL(
-            "pairs array<long>, "
-            "odd array<struct<gram:long,first:long,after:long,n_first:long,n_after:long>>"):
-        schema = schema.add(field)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, row = shared.value, TaskContext.get().partitionId() << 36
-        base, single = known.base_score(known.total[:-1]), np.log10(known.word_chance(known.total[:-1]))
-        left, total = np.log10(1 - known.own), known.total
-        (pairs, gain), listed = tables.value
-        for batch in batches:
-            training = ~np.asarray(batch.column("held_out").to_numpy(zero_copy_only=False), bool)
-            for first, end, hashes, offsets in _tokens(batch.column("text")):
-                before, place, previous, code = _pairs(known.words, hashes, offsets)
-                here, both, odd = place >= 0, np.flatnonzero(code < PAIRS), np.flatnonzero(code >= PAIRS)
-                score, plain = np.zeros(len(hashes)), np.zeros(len(hashes))
-                plain[here] = base[place[here]]
-                score[both] = left[before[both]] + single[place[both]]
-                pair = _find(pairs, code[both])
-                score[both[pair >= 0]] += gain[pair[pair >= 0]]
-                # Others count as seen once in a training text, which is where they are seen,
-                # and as new in a held-out one; the table of pairs has what is to be added.
-                rest = both[pair < 0]
-                once = rest[np.repeat(training[first:end], np.diff(offsets))[rest]]
-                score[once] += known.pair_gain(code[once], 1)
-                bit = _bit(code[rest])
-                rest = rest[(listed[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0]
-                rare, new = before[odd] < 0, place[odd] < 0
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("key").slice(first, end - first),
-                    batch.column("held_out").slice(first, end - first),
-                    pa.array(row + np.arange(end - first)), pa.array(np.diff(offsets)),
-                    pa.array(sums(here.astype(np.int64), offsets)), pa.array(sums(plain, offsets)),
-                    pa.array(sums(score, offsets)),
-                    _lists(rest, offsets, pa.array(code[rest])),
-                    _lists(odd, offsets, pa.StructArray.from_arrays(
-                        [code[odd], np.where(rare, previous[odd], code[odd]), np.where(new, hashes[odd], code[odd]),
-                         np.where(rare, 0, total[before[odd]]), np.where(new, 0, total[place[odd]])],
-                        names=["gram", "first", "after", "n_first", "n_after"]))],
-                    names=schema.names)
-                row += end - first
-
-    scored = save(docs.select("key", "held_out", "text").mapInArrow(run, schema), folder, "scored")
-    n, zero = n.alias("n"), F.lit(0.0)
-    seen = F.coalesce("n", F.when(F.col("held_out"), 0).otherwise(1))
-    more = (scored.select("row", "held_out", F.explode("pairs").alias("gram")).join(added, "gram")
-            .select("row", zero.alias("known"), zero.alias("base"),
-                    F.when(F.col("held_out"), F.col("whole")).otherwise(F.col("further")).cast("double").alias("score"))
-            .unionByName(_odd_pairs(scored, words.select("gram", n), model)
-                         .join(pairs.where(F.col("gram") >= PAIRS).select("gram", n), "gram", "left")
-                         .select("row", "known", "base", (F.col("rest") + F.log10(1 + F.col("odds") * seen)).alias("score")))
-            .groupBy("row").agg(F.sum("known").cast("long").alias("more_known"), F.sum("base").alias("more_base"),
-                                F.sum("score").alias("more_score")))
-    return scored.join(more, "row", "left").select(
-        F.col("key").alias(key), "held_out", "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_base", zero)).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", zero)).alias("score"))
+    kind = F.when(F.col("held_out"), ASKED).when(F.col("deleted"), DELETED).otherwise(KEPT)
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+    words = {row["kind"]: row["size"] // WORD_BYTES for row in
+             docs.groupBy(kind.alias("kind")).agg(size.alias("size")).collect()}
+    group_bits = min(max((sum(words.values()) // max(most_pairs, 1)).bit_length(), 1), MOST_GROUP_BITS)
+    parts = reduce(lambda rest, k: F.when(kind == k, words[k] // max(most_words, 1) + 1).otherwise(rest), words, F.lit(1))
+    texts = docs.select("key", "held_out", "text", (
+        3 * F.pmod(F.xxhash64("key", "text"), parts.cast("long")) + kind).alias("slice"))
+
+    counted = save(count_grams(texts.select("slice", "text"), group_bits), folder, "counts")
+    single, weight = fit_weights(texts, counted)
+    tokens, distinct = (value or 0 for value in counted.agg(F.sum("tokens"), F.sum("words")).first())
+    schema = docs.select("key", "held_out").schema
+    for column, kind_of in [("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double")]:
+        schema = schema.add(column, kind_of)
+
+    def score(texts: pa.Table, counted: pa.Table) -> pa.Table:
+        before, after, pair, offsets = _counts(texts, counted)
+        own = np.where(before > 0, weight[_digits(before)], 0.0)
+        chance = own * pair / np.maximum(before, 1)
+        chance += (1 - own) * (single * after / max(tokens, 1) + (1 - single) / (distinct + 1))
+        base = np.log10((after + 1) / (tokens + distinct + 1))
+        return pa.table([texts["key"], texts["held_out"], np.diff(offsets), *(
+            np.add.reduceat(values, offsets[:-1]) for values in ((after > 0).astype(np.int64), base, np.log10(chance)))],
+            names=schema.names)
+
+    scored = (texts.groupBy("slice")
+              .cogroup(counted.select("slice", "group", F.col("total").alias("counts")).groupBy("slice"))
+              .applyInArrow(score, schema))
+    return save(scored, folder, "scored").select(
+        F.col("key").alias(key), "held_out", "n_tokens", "n_known",
+        F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

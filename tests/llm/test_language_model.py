@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.llm.language_model import score_texts
+from clicklens.llm.language_model import count_grams, score_texts
 
 
 def learn(events, buckets):
@@ -67,3 +67,11 @@ def test_scores_equal_a_model_built_token_by_token(spark, most, near):
     deleted = {r[0] for r in docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0).select("doc_id").collect()}
     got = {r["doc_id"]: r["score"] for r in score_texts(docs.repartition(3), F.col("doc_id").isin(held_out), **most).collect()}
     assert [got[i] for i in range(len(texts))] == pytest.approx(expected(texts, held_out, deleted), rel=near)
+
+
+def test_counts_sent_back_grow_with_the_texts_only(spark):
+    """A pair that all slices share gives each slice one count, not one for each other slice."""
+    texts = spark.range(60).select((3 * (F.col("id") % 20)).alias("slice"), F.lit("same words here").alias("text"))
+    counted = count_grams(texts, 1).select("slice", F.length("total").alias("size"), "tokens", "words").collect()
+    assert sum(row["size"] for row in counted) == 5 * 20 * (4 + 4)  # 4 words and 4 pairs with the end
+    assert sum(row["tokens"] for row in counted) == 60 * 4 and sum(row["words"] for row in counted) == 4

@@ -56,10 +56,17 @@ _ID_LIST = f"^{_LIST}\\z"
 
 # The whole-line form of the field checks: 13 fields with their shapes, then optional
 # extra fields, then at most one carriage return. One compiled regex, one pass per line.
-_INT = "-?[0-9]+"
-_LINE = ("^[0-9]{4}-[0-9]{2}-[0-9]{2}_" + _INT + "_[^_]*_" + _INT + "_"
-         "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}_[^_]*_" + _INT + "_" + _INT + "_"
-         + "_".join([_LIST] * 4) + "_" + _INT + "(_[\\s\\S]*)?\r?\\z")
+
+
+def _line_of(integer: str) -> str:
+    return (f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}_{integer}_[^_]*+_{integer}_"
+            f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}_[^_]*+_{integer}_{integer}_"
+            + "_".join([_LIST] * 4) + f"_{integer}(?:_|\r?\\z)")
+
+
+_LINE = _line_of("-?[0-9]++")
+# Integers of up to 18 digits fit in a bigint.
+_SHORT_LINE = _line_of("-?[0-9]{1,18}+")
 
 
 def _is_date(c: Column) -> Column:
@@ -78,18 +85,17 @@ def is_valid_action_line(line: Column) -> Column:
     """True when a raw line is a valid user action (see the module notes).
 
     The shape test is a single anchored regex; the calendar checks then read field 0
-    at its fixed position and field 4 after the fourth separator. Only a line with a run
-    of 19 digits is split, to see whether its ids fit in a bigint.
+    at its fixed position and field 4 after the fourth separator. Only a line that fails the
+    test for short integers is split, to see whether its ids fit in a bigint.
     """
     fields = split_fields(strip_one_cr(line), "_")
     fit = reduce(Column.__and__, (F.get(fields, i).try_cast("bigint").isNotNull()
                                   for i in (1, 3, 6, 7, 12)))
     time_text = F.substring_index(F.substring_index(line, "_", 5), "_", -1)
     return F.coalesce(
-        line.rlike(_LINE)
+        F.when(line.rlike(_SHORT_LINE), F.lit(True)).otherwise(line.rlike(_LINE) & fit)
         & F.substring(line, 1, 10).try_cast("date").isNotNull()
-        & time_text.try_cast("timestamp_ntz").isNotNull()
-        & F.when(line.rlike("[0-9]{19}"), fit).otherwise(F.lit(True)),
+        & time_text.try_cast("timestamp_ntz").isNotNull(),
         F.lit(False))
 
 

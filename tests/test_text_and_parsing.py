@@ -60,6 +60,24 @@ def test_first_kind_and_independent_counts(spark):
     assert clicked == [2, 1]
 
 
+def test_one_pattern_decides_ordinary_action_lines(spark):
+    """Only a line that fails it is tested for long integers, which must fit in a bigint."""
+    # Actions with long, short and broken ids, made up for the test.
+    def line(user_id, end=""):
+        return f"2024-03-01_{user_id}_s_5_2024-03-01 10:00:00_null_-1_-1_null_null_null_null_3{end}"
+
+    largest = "9223372036854775807"
+    good = [line(1), line("9" * 18), line(largest), line("-9223372036854775808"), line(1, "\r"),
+            line(largest, "_more\r"), line(1, "_" + "9" * 30)]
+    bad = [line("9223372036854775808"), line("9" * 30), line(1, "\r\r"), line(1, "x"), line(1, "\n")]
+    raw = spark.createDataFrame([(text,) for text in good + bad], "line string")
+    typed = user_actions(raw, keep_line=True)
+    assert [row["line"] for row in typed.collect()] == good
+    assert [row["city_id"] for row in typed.collect()] == [3] * len(good)
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE(line" in plan and "[0-9]{19}" not in plan and "regexp_replace" not in plan
+
+
 def test_invalid_lines_are_quarantined_with_a_reason(spark):
     # Deliberately broken action lines, made up for the test.
     good = LINES[0]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clicklens.llm import (archives, code_search, language_model, mixing, near_duplicates, packing,
                            quality_classifier, quality_rules, tokens, url_filter)
 from clicklens.llm.components import components
+from clicklens.session import job_folder
 from corpus_pipeline import STAGES, distinct_documents, well_worded_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -202,6 +203,44 @@ def test_documents_of_a_small_language_stay(spark, size):
     assert got.where("doc_id = -1 AND NOT base_failed AND NOT kept").count() == 1
 
 
+def test_words_in_random_order_are_rejected(spark):
+    """A made-up language of 300 words, each followed by one of four others."""
+    rng = np.random.default_rng(3)
+    follows, rows = rng.integers(0, 300, (300, 4)), []
+    for number in range(400):
+        words = [number % 300]
+        while len(words) < 120:
+            words.append(int(follows[words[-1], rng.integers(4)]))
+        rows.append((number, " ".join(f"w{w}" for w in words), "xx"))
+    mixed = [" ".join(rng.permutation(rows[7 * i][1].split())) for i in range(12)]
+    rows += [(1000 + i, text, "xx") for i, text in enumerate(mixed + mixed[:3] * 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = quality_rules.judge_quality(docs.repartition(5)).where("NOT base_failed").cache()
+    assert got.where("doc_id < 1000 AND kept").count() >= 0.99 * got.where("doc_id < 1000").count() > 300
+    assert got.where("doc_id >= 1000 AND kept").isEmpty() and got.where("doc_id >= 1000").count() == 24
+
+
+def test_word_order_equals_a_count_of_all_pairs(spark):
+    """Made-up texts, one of them twice."""
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{w}" for w in rng.integers(0, 12, rng.integers(0, 40))) for _ in range(30)]
+    texts += [texts[0], None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("xx"))
+    model = quality_rules.fit_language_model(docs)
+    for most in (1, 1 << 21):
+        got = {r["doc_id"]: r["order"] for r in quality_rules.measure(
+            docs, model, job_folder(spark, "test"), most_words=most).collect()}
+        assert len(got) == len(texts)
+        for i, text in enumerate(texts):
+            others = [(t or "").split() for t in texts if t != text]
+            words = Counter(w for t in others for w in t)
+            pairs = Counter(p for t in others for p in zip(t, t[1:]))
+            own = (text or "").split()
+            gains = [math.log10((pairs[a, b] + 1) / (words[a] * words[b] / words.total() + 1))
+                     for a, b in zip(own, own[1:])]
+            assert got[i] == pytest.approx(sum(gains) / max(len(gains), 1), abs=1e-9)
+
+
 def test_model_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
     model = quality_rules.KneserNey(rng.integers(0, 1 << 24, 500), rng.integers(1, 9, 500))

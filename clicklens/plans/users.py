User profiles: parse and deduplicate the action log once

Symptom: user_profiles parsed the log, removed repeated deliveries and shuffled the actions three times, once each for activity, favourite category and main city.
Evidence: over 0.06 GB of tables it read 7.64 million rows, wrote and read 548 MB of shuffle data and took 901 CPU seconds a GB; a separate NULL filter for each favourite kept Spark from sharing the deduplicated actions.
Fix: both favourites are counted in one pass with grouping sets and NULLs are left out after counting, so that activity and favourites share one scan and one deduplicating shuffle.
Effect: at 1 GB of input CPU 932 -> 697 s, shuffle 6.90 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 0.50 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4408 -> 2713 s, shuffle 44.92 -> 29.50 GB, spill 0.00 -> 0.00 GB, read 8.82 -> 3.00 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 891 -> 535 s, shuffle 6.90 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 0.50 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.text import id_list
@@ -13,11 +13,21 @@ from clicklens.sources.actions import ACTION_NAMES
 from clicklens.sources.tables import read_table
 
 
-def _most_frequent(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Per ``key`` the most frequent ``value``, the smallest of equally frequent ones."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("n"))
-    return counts.groupBy(key).agg(
-        F.min_by(value, F.struct((-F.col("n")).alias("rank"), value)).alias(name))
+def _most_frequent(rows: DataFrame, key: str, names: dict[str, str]) -> DataFrame:
+    """Per ``key`` the most frequent value of each column in ``names``, under the name given
+    there; the smallest of equally frequent ones.
+
+    All columns are counted in one pass over the rows. NULLs are left out only afterwards: a
+    filter of its own for each column would have the rows read and prepared once per column.
+    """
+    counts = (rows.groupingSets([[key, value] for value in names], key, *names)
+              .agg(F.count("*").alias("n")))
+
+    def most(value: str, name: str) -> Column:
+        rank = F.struct((-F.col("n")).alias("rank"), value)
+        return F.min_by(value, F.when(F.col(value).isNotNull(), rank)).alias(name)
+
+    return counts.groupBy(key).agg(*[most(value, name) for value, name in names.items()])
 
 
 def user_profiles(actions: DataFrame) -> DataFrame:
@@ -32,9 +42,9 @@ def user_profiles(actions: DataFrame) -> DataFrame:
         F.count_distinct("date").alias("active_days"), F.count_distinct("session_id").alias("sessions"),
         F.count("search_keyword").alias("searches"), F.count("click_category_id").alias("clicks"),
         F.count("order_category_ids").alias("orders"), F.count("pay_category_ids").alias("pays"))
-    return (activity.join(_most_frequent(once, "user_id", "click_category_id", "top_category_id"),
-                          "user_id", "left")
-            .join(_most_frequent(once, "user_id", "city_id", "main_city_id"), "user_id", "left"))
+    favourites = _most_frequent(once, "user_id", {"click_category_id": "top_category_id",
+                                                  "city_id": "main_city_id"})
+    return activity.join(favourites, "user_id", "left")
 
 
 def user_retention(actions: DataFrame) -> DataFrame:

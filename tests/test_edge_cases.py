@@ -118,7 +118,7 @@ def test_hourly_clicks_with_a_watermark(spark, tmp_path):
 
 
 @pytest.mark.parametrize("report", [activity.busiest_user_share, categories.category_action_counts,
-                                    sessions.page_jump_conversion])
+                                    sessions.page_jump_conversion, users.user_profiles])
 def test_reports_read_the_log_once(spark, tmp_path, report):
     log(spark, action(category=4)).write.parquet(str(tmp_path / "log"))
     result = report(user_actions(spark.read.parquet(str(tmp_path / "log"))))
@@ -143,3 +143,13 @@ def test_unpaid_items_need_a_payment_after_the_last_order(spark):
     got = {(r["product_id"], r["product_name"], r["last_paid_at"] is None)
            for r in users.unpaid_order_items(actions, products).collect()}
     assert got == {(2, "two", False), (3, None, True)}
+
+
+def test_profiles_of_users_without_clicks_and_of_no_user(spark):
+    lines = [action(1, city=5), action(1, city=4), action(1, city=4, end="_extra"), action(2, category=9),
+             action(2, category=7), action(2, category=7, time="2024-03-02 10:00:00", city=3)]
+    actions = user_actions(log(spark, *lines, lines[0]))
+    nobody = actions.where("user_id = 2").withColumn("user_id", F.lit(None).cast("long"))
+    got = {r["user_id"]: (r["clicks"], r["active_days"], r["top_category_id"], r["main_city_id"])
+           for r in users.user_profiles(actions.unionByName(nobody)).collect()}
+    assert got == {1: (0, 1, None, 4), 2: (3, 2, 7, 1), None: (3, 2, None, None)}
